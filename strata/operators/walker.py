@@ -127,6 +127,7 @@ def make_walker(
     emit_empty: bool,
     with_hits: bool,
     layer_piece: int = LAYER_PIECE,
+    emit_payloads: bool = False,
 ):
     """Build the ``mapInArrow`` function. ``known`` is a broadcast set of digests or None."""
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -182,7 +183,7 @@ def make_walker(
                         out.add(r, kind="unresolved", lineage=[], byte_offset=base + pos, artifact_class=cls)
                         continue
                     _descend(out, r, res, base + pos, cls, [], known_set, max_depth, budget,
-                             container_classes, emit_layers, emit_empty, layer_piece)
+                             container_classes, emit_layers, emit_empty, layer_piece, emit_payloads)
                     if out.full():
                         yield out.flush(batch, key_names, arrow_schema, with_hits)
             flushed = out.flush(batch, key_names, arrow_schema, with_hits)
@@ -193,7 +194,8 @@ def make_walker(
 
 
 def _descend(out: _Out, r: int, first: codecs.Inflated, first_offset: int, first_cls: str, lineage0: list,
-             known_set, max_depth: int, budget: int, classes, emit_layers: bool, emit_empty: bool, layer_piece: int):
+             known_set, max_depth: int, budget: int, classes, emit_layers: bool, emit_empty: bool, layer_piece: int,
+             emit_payloads: bool = False):
     """Emit one container and everything below it, depth first, with an explicit stack.
 
     Children are inflated only when popped, so memory holds the buffers on the
@@ -214,8 +216,10 @@ def _descend(out: _Out, r: int, first: codecs.Inflated, first_offset: int, first
         label = res.status or md5
         if known_set is not None and label in known_set:
             continue
+        payload = res.data.decode("latin-1") if emit_payloads and res.status is None else None
         out.add(r, kind="container", lineage=lineage, byte_offset=offset, artifact_class=cls,
-                status=res.status, inflated_length=len(res.data) if res.status is None else None, md5=md5)
+                status=res.status, inflated_length=len(res.data) if res.status is None else None, md5=md5,
+                text=payload)
         if depth >= max_depth or not res.data:
             continue
         inner = lineage + [{"byte_offset": offset, "artifact_class": cls, "md5": label}]
@@ -237,12 +241,17 @@ def walk_buffers(
     emit_layers: bool = True,
     emit_empty: bool = False,
     with_hits: bool = False,
+    emit_payloads: bool = False,
 ) -> DataFrame:
-    """Run the walker over buffer rows (see module docstring for the columns)."""
+    """Run the walker over buffer rows (see module docstring for the columns).
+
+    With ``emit_payloads`` a successful container row carries its inflated bytes
+    in ``text``.
+    """
     prepare(buffers.sparkSession)
     key_fields = [buffers.schema[k] for k in key_names]
     schema = walk_schema(key_fields, with_hits)
     fn = make_walker(key_names, schema, tuple(classes), max_depth, budget, known,
-                     emit_layers and "email" in classes, emit_empty, with_hits)
+                     emit_layers and "email" in classes, emit_empty, with_hits, emit_payloads=emit_payloads)
     cols = key_names + ["data_start", "text", "own_start", "own_end", "more_after"] + (["hits"] if with_hits else [])
     return buffers.select(*cols).mapInArrow(fn, schema)

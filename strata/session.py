@@ -73,3 +73,10 @@ def prepare(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for job outputs under the shared checkpoint folder."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/strata-out/{name}-{uuid.uuid4().hex[:12]}"
