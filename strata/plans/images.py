@@ -140,8 +140,8 @@ def assert_verified(verification: DataFrame) -> DataFrame:
 
 def offset_verification_query(spark: SparkSession, root: str) -> DataFrame:
     blocks = read_table(spark, root, "image_blocks")
-    found = scan_image_blocks(blocks, read_table(spark, root, "known_digests"))
-    return offset_verification(blocks, found)
+    found = scan_image_blocks(blocks, read_table(spark, root, "known_digests")).checkpoint()
+    return assert_verified(offset_verification(blocks, found).checkpoint())
 
 
 # ---------------------------------------------------------------- intake checks
@@ -291,3 +291,89 @@ def write_quarantine(blocks: DataFrame, media: DataFrame, clean_path: str, quara
 
 def quarantine_blocks_query(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_blocks(read_table(spark, root, "image_blocks"), read_table(spark, root, "media_images"))
+
+
+# ---------------------------------------------------------------- raw image files
+
+
+def _write_images(out: str):
+    def write(batches):
+        import os
+
+        import pyarrow as pa
+        from pyarrow import fs
+
+        from ..sources.files import _filesystem
+
+        filesystem, top = _filesystem(out)
+        local = isinstance(filesystem, fs.LocalFileSystem)
+        if local:
+            os.makedirs(top, exist_ok=True)
+        state = {"id": None}
+        done = {"image_id": [], "bytes_written": [], "file_length": []}
+
+        def finish():
+            if state["id"] is None:
+                return
+            state["fh"].close()
+            final = f"{top}/{state['id']}.img"
+            filesystem.move(state["partial"], final)
+            done["image_id"].append(state["id"]), done["bytes_written"].append(state["bytes"]), done["file_length"].append(state["end"])
+
+        for batch in batches:
+            ids = batch.column(0).to_pylist()
+            offs = batch.column(1).to_pylist()
+            datas = batch.column(2).to_pylist()
+            for image_id, off, data in zip(ids, offs, datas):
+                if image_id != state["id"]:
+                    finish()
+                    partial = f"{top}/{image_id}.img.partial"
+                    fh = open(partial, "wb") if local else filesystem.open_output_stream(partial)
+                    state.update(id=image_id, fh=fh, partial=partial, pos=0, bytes=0, end=0)
+                fh = state["fh"]
+                if off < state["pos"]:
+                    data = data[state["pos"] - off:]
+                    off = state["pos"]
+                if off > state["pos"]:
+                    if local:
+                        fh.seek(off)
+                    else:
+                        gap = off - state["pos"]
+                        while gap:
+                            step = min(gap, 1 << 20)
+                            fh.write(b"\x00" * step)
+                            gap -= step
+                if data:
+                    fh.write(data)
+                state["pos"] = off + len(data)
+                state["bytes"] += len(data)
+                state["end"] = max(state["end"], state["pos"])
+        finish()
+        yield pa.RecordBatch.from_pydict(done, schema=pa.schema(
+            [("image_id", pa.int64()), ("bytes_written", pa.int64()), ("file_length", pa.int64())]))
+
+    return write
+
+
+def export_image_files(blocks: DataFrame, out: str) -> DataFrame:
+    """Write ``<out>/<image_id>.img`` per image: kept readable blocks at their offsets, zeros elsewhere.
+
+    Files are sparse on local file systems. Each file is written under a
+    ``.partial`` name and renamed when complete. One image is written by one
+    task, in offset order, streaming block by block with bounded memory.
+    """
+    prepare(blocks.sparkSession)
+    kept = img.dedupe_blocks(blocks).where(F.col("content").isNotNull() & (F.length("content") > 0))
+    ordered = kept.select("image_id", "block_offset", "content").repartition("image_id").sortWithinPartitions("image_id", "block_offset")
+    written = ordered.mapInArrow(_write_images(out), "image_id bigint, bytes_written bigint, file_length bigint")
+    holes = block_gaps(blocks).groupBy("image_id").agg(F.count(F.lit(1)).alias("holes"))
+    return written.join(holes, "image_id", "left").select(
+        "image_id", F.concat(F.col("image_id").cast("string"), F.lit(".img")).alias("path"), "file_length",
+        "bytes_written", F.coalesce("holes", F.lit(0)).cast("bigint").alias("holes"),
+    )
+
+
+def export_image_files_query(spark: SparkSession, root: str) -> DataFrame:
+    from ..session import scratch_path
+
+    return export_image_files(read_table(spark, root, "image_blocks"), scratch_path(spark, "images")).checkpoint()
