@@ -38,8 +38,12 @@ def snapshots(listings: DataFrame) -> DataFrame:
 
 
 def listing_changes(listings: DataFrame) -> DataFrame:
+    return listing_changes_between(listings, snapshots(listings))
+
+
+def listing_changes_between(listings: DataFrame, snaps: DataFrame) -> DataFrame:
+    """Changes of each snapshot in ``snaps`` (root, snapshot_id, prev_snapshot) against its predecessor."""
     files = snapshot_files(listings).select("root", "snapshot_id", "path", "item_id")
-    snaps = snapshots(listings)
     cur = files.join(snaps, ["root", "snapshot_id"])
     before = files.select(
         "root", F.col("snapshot_id").alias("prev_snapshot"), "path", F.col("item_id").alias("old_item")

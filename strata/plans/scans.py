@@ -62,23 +62,31 @@ def scan_images(
     budget: int = codecs.DEFAULT_BUDGET,
     chunk_size: int = DEFAULT_CHUNK,
     tail: int = DEFAULT_TAIL,
+    chunks: DataFrame | None = None,
+    long_blocks: DataFrame | None = None,
 ) -> DataFrame:
     """Recursive scan of block-delivered images, with image-absolute top-level offsets.
 
+    With ``chunks`` (``image_id``, ``chunk_start``) only those chunks are scanned;
+    ``long_blocks`` then supplies the blocks for containers that outrun a chunk.
+    The result keeps ``chunk_start``, the chunk that owns each finding.
+
     Each chunk buffer carries ``tail`` bytes past its end. A container that needs
     more is re-read once with a buffer as long as the inflation budget allows, by
     a join through the chunks it spans. The first pass is checkpointed so that
     the tree walk runs once.
     """
     bk, big = broadcast_known(known)
-    first = scan_buffers(image_buffers(blocks, chunk_size, tail), ["image_id"], classes, max_depth, budget, bk,
-                         keep_unresolved=True).checkpoint()
+    bufs = image_buffers(blocks, chunk_size, tail, chunks=chunks)
+    keys = ["image_id", "chunk_start"]
+    first = scan_buffers(bufs, keys, classes, max_depth, budget, bk, keep_unresolved=True).checkpoint()
     found = first.where(F.col("artifact_class") != "unresolved")
     pending = first.where(F.col("artifact_class") == "unresolved").select("image_id", "byte_offset")
     if not pending.isEmpty():
         span = budget + budget // 1024 + (1 << 20)
-        long = container_buffers(blocks, pending, span, chunk_size)
-        found = found.unionByName(scan_buffers(long, ["image_id"], classes, max_depth, budget, bk))
+        source = long_blocks if long_blocks is not None else blocks
+        long = container_buffers(source, pending, span, chunk_size)
+        found = found.unionByName(scan_buffers(long, keys, classes, max_depth, budget, bk))
     if big is not None:
-        found = apply_suppression(found, big, ["image_id"])
+        found = apply_suppression(found, big, keys)
     return found

@@ -152,12 +152,14 @@ def image_buffers(
     chunk_size: int = DEFAULT_CHUNK,
     tail: int = DEFAULT_TAIL,
     head: int = HEAD,
+    chunks: DataFrame | None = None,
 ) -> DataFrame:
     """Scan buffers of every image: one row per chunk that holds readable bytes.
 
     Columns: ``image_id``, ``chunk_start``, ``data_start``, ``text`` (ISO-8859-1
     text, U+0100 for absent bytes), ``own_start``, ``own_end``, ``more_after``.
-    ``tail`` must be at least 536, the longest domain plus its ``@``.
+    ``tail`` must be at least 536, the longest domain plus its ``@``. With
+    ``chunks`` (``image_id``, ``chunk_start``) only those chunks are built.
     """
     c = chunk_size
     length = F.length("content").cast("bigint")
@@ -166,6 +168,9 @@ def image_buffers(
     rows = blocks.where(F.col("content").isNotNull() & (length > 0)).select(
         "image_id", F.explode(F.sequence(lo, hi)).alias("chunk"), _block_struct()
     )
+    if chunks is not None:
+        wanted = chunks.select("image_id", (F.col("chunk_start") / c).cast("bigint").alias("chunk")).distinct()
+        rows = rows.join(wanted, ["image_id", "chunk"], "left_semi")
     grouped = rows.groupBy("image_id", "chunk").agg(F.array_sort(F.collect_list("b")).alias("all"))
     start = F.col("chunk") * c
     out = _assemble(
@@ -202,7 +207,7 @@ def container_buffers(blocks: DataFrame, containers: DataFrame, span: int, chunk
     )
     grouped = joined.groupBy("image_id", "p").agg(F.array_sort(F.collect_list("b")).alias("all"))
     out = _assemble(
-        grouped.withColumn("chunk_start", F.col("p")),
+        grouped.withColumn("chunk_start", (F.floor(F.col("p") / c) * c).cast("bigint")),
         ["image_id", "chunk_start"],
         F.col("p"),
         F.col("p") + span,
