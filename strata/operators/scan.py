@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import codecs
 from ..functions.emails import with_email_hits
+from ..functions.patterns import resolve, with_pattern_hits
 from ..schemas import LINEAGE_TYPE
 from .walker import DEFAULT_MAX_DEPTH, walk_buffers
 
@@ -48,6 +49,25 @@ def signature_gate(text: Column, classes) -> Column:
     return gate
 
 
+_HITS_DDL = "array<struct<byte_offset:bigint,artifact:string,artifact_class:string>>"
+
+
+def _with_top_hits(df: DataFrame, out: str, emails: bool, patterns: dict) -> DataFrame:
+    """Add ``out``: owned addresses and pattern matches of the ``text`` column, in one array."""
+    parts = []
+    args = (F.col("text"), F.col("data_start"), F.col("own_start"), F.col("own_end"))
+    if emails:
+        df = with_email_hits(df, *args, out=f"{out}_email")
+        parts.append(F.transform(f"{out}_email", lambda h: F.struct(
+            h["byte_offset"].alias("byte_offset"), h["artifact"].alias("artifact"), F.lit("email").alias("artifact_class"))))
+    for i, (name, regex) in enumerate(sorted(patterns.items())):
+        df = with_pattern_hits(df, F.col("text"), name, regex, *args[1:], out=f"{out}_x{i}")
+        parts.append(F.col(f"{out}_x{i}"))
+    combined = F.concat(*parts) if len(parts) > 1 else (parts[0] if parts else F.array().cast(_HITS_DDL))
+    temps = [c for c in df.columns if c.startswith(f"{out}_")]
+    return df.withColumn(out, combined.cast(_HITS_DDL)).drop(*temps)
+
+
 def _finding(prefix, offset, cls, artifact, depth, lineage) -> Column:
     return F.struct(
         prefix.alias("recursion_prefix"),
@@ -67,20 +87,23 @@ def scan_buffers(
     budget: int = codecs.DEFAULT_BUDGET,
     known=None,
     keep_unresolved: bool = False,
+    scanners=None,
 ) -> DataFrame:
     """Findings of every buffer, at every depth.
 
+    ``scanners`` adds further artifact types by name (see
+    :mod:`strata.functions.patterns`); they are applied at every level, like
+    addresses.
+
     ``known`` is a broadcast set of digests whose containers are dropped with
     their contents, or None. With ``keep_unresolved`` the result also has rows of
     class ``unresolved`` for containers that need more bytes than the buffer has.
     """
     classes = tuple(c for c in ALL_CLASSES if c in classes)
+    patterns = resolve(scanners)
     text = F.col("text")
     df = buffers.select(*key_names, "data_start", "text", "own_start", "own_end", "more_after")
-    if "email" in classes:
-        df = with_email_hits(df, text, F.col("data_start"), F.col("own_start"), F.col("own_end"))
-    else:
-        df = df.withColumn("hits", F.array().cast("array<struct<byte_offset:bigint,artifact:string>>"))
+    df = _with_top_hits(df, "hits", "email" in classes, patterns)
     prepared = df.select(
         *key_names,
         "data_start",
@@ -90,24 +113,22 @@ def scan_buffers(
         F.coalesce(F.col("more_after"), F.lit(False)).alias("more_after"),
         "hits",
     )
-    walked = walk_buffers(prepared, key_names, classes, max_depth, budget, known, with_hits=True)
-    if "email" in classes:
-        walked = with_email_hits(walked, F.col("text"), F.col("data_start"), F.col("own_start"), F.col("own_end"), out="layer_hits")
-    else:
-        walked = walked.withColumn("layer_hits", F.array().cast("array<struct<byte_offset:bigint,artifact:string>>"))
+    walked = walk_buffers(prepared, key_names, classes, max_depth, budget, known, with_hits=True,
+                          emit_layers=("email" in classes) or bool(patterns))
+    walked = _with_top_hits(walked, "layer_hits", "email" in classes, patterns)
 
     empty_lineage = F.array().cast(LINEAGE_TYPE)
     lineage = F.col("lineage")
     prefix = recursion_prefix(lineage)
     top = F.transform(
-        F.col("hits"), lambda h: _finding(F.lit(""), h["byte_offset"], F.lit("email"), h["artifact"], F.lit(0), empty_lineage)
+        F.col("hits"), lambda h: _finding(F.lit(""), h["byte_offset"], h["artifact_class"], h["artifact"], F.lit(0), empty_lineage)
     )
     container = F.array(
         _finding(prefix, F.col("byte_offset"), F.col("artifact_class"), F.coalesce("status", "md5"), F.size(lineage), lineage)
     )
     layer = F.transform(
         F.col("layer_hits"),
-        lambda h: _finding(prefix, h["byte_offset"], F.lit("email"), h["artifact"], F.size(lineage), lineage),
+        lambda h: _finding(prefix, h["byte_offset"], h["artifact_class"], h["artifact"], F.size(lineage), lineage),
     )
     unresolved = F.array(
         _finding(F.lit(""), F.col("byte_offset"), F.lit("unresolved"), F.col("artifact_class"), F.lit(0), empty_lineage)

@@ -50,7 +50,13 @@ _LINEAGE_ARROW = pa.list_(
     pa.struct([("byte_offset", pa.int64()), ("artifact_class", pa.string()), ("md5", pa.string())])
 )
 HITS_TYPE = T.ArrayType(
-    T.StructType([T.StructField("byte_offset", T.LongType()), T.StructField("artifact", T.StringType())])
+    T.StructType(
+        [
+            T.StructField("byte_offset", T.LongType()),
+            T.StructField("artifact", T.StringType()),
+            T.StructField("artifact_class", T.StringType()),
+        ]
+    )
 )
 
 _WALK_FIELDS = [
@@ -252,6 +258,6 @@ def walk_buffers(
     key_fields = [buffers.schema[k] for k in key_names]
     schema = walk_schema(key_fields, with_hits)
     fn = make_walker(key_names, schema, tuple(classes), max_depth, budget, known,
-                     emit_layers and "email" in classes, emit_empty, with_hits, emit_payloads=emit_payloads)
+                     emit_layers, emit_empty, with_hits, emit_payloads=emit_payloads)
     cols = key_names + ["data_start", "text", "own_start", "own_end", "more_after"] + (["hits"] if with_hits else [])
     return buffers.select(*cols).mapInArrow(fn, schema)

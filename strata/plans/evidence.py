@@ -271,3 +271,94 @@ def chunk_report_query(spark, root):
 def write_feature_files_query(spark, root):
     lines = evidence_lines(_items(spark, root), _known(spark, root))
     return reports.write_feature_files(lines, scratch_path(spark, "feature_files"), "item_id")
+
+
+# ---------------------------------------------------------------- carved payloads
+
+
+def carved_payloads(items: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Every kept container at any depth with its inflated bytes: item_id, location, digest, payload."""
+    from ..operators.suppress import apply_suppression, broadcast_known
+    from ..operators.scan import recursion_prefix
+
+    bk, big = broadcast_known(known)
+    walked = walk_buffers(blob_buffers(items), ["item_id"], ("gzip", "zip"), known=bk, emit_layers=False, emit_payloads=True)
+    rows = walked.where((F.col("kind") == "container") & F.col("status").isNull()).select(
+        "item_id",
+        recursion_prefix(F.col("lineage")).alias("recursion_prefix"),
+        "byte_offset",
+        "artifact_class",
+        F.col("md5").alias("artifact"),
+        F.size("lineage").cast("bigint").alias("depth"),
+        "lineage",
+        "inflated_length",
+        F.encode(F.col("text"), "ISO-8859-1").alias("payload"),
+    ).dropDuplicates(["item_id", "recursion_prefix", "byte_offset", "artifact_class"])
+    if big is not None:
+        rows = apply_suppression(rows, big, ["item_id"])
+    return rows
+
+
+def _save_payloads(folder: str):
+    def save(batches):
+        import hashlib
+
+        import pyarrow as pa
+
+        from ..sources.files import _filesystem
+
+        filesystem, top = _filesystem(folder)
+        filesystem.create_dir(top, recursive=True)
+        from pyarrow import fs
+
+        done = {"digest": [], "saved": []}
+        for batch in batches:
+            for digest, payload in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                target = f"{top}/{digest}"
+                if filesystem.get_file_info(target).type == fs.FileType.File:
+                    done["digest"].append(digest), done["saved"].append(False)
+                    continue
+                if hashlib.md5(payload).hexdigest() != digest:
+                    raise ValueError(f"payload does not match its digest {digest}")
+                partial = f"{target}.partial"
+                with filesystem.open_output_stream(partial) as out:
+                    out.write(payload)
+                filesystem.move(partial, target)
+                done["digest"].append(digest), done["saved"].append(True)
+        yield pa.RecordBatch.from_pydict(done, schema=pa.schema([("digest", pa.string()), ("saved", pa.bool_())]))
+
+    return save
+
+
+def carve_payloads(items: DataFrame, known: DataFrame | None, folder: str) -> DataFrame:
+    """Save each distinct inflated payload once as ``<folder>/<md5>``; list what was found.
+
+    One payload per digest is chosen with a map-side ``first`` aggregation, so no
+    group holds more than one copy; files already present are skipped.
+    """
+    rows = carved_payloads(items, known).checkpoint()
+    location = forensic_path(F.col("recursion_prefix"), F.col("byte_offset"))
+    listing = rows.groupBy(F.col("artifact").alias("digest")).agg(
+        F.max("inflated_length").alias("inflated_length"),
+        F.count(F.lit(1)).alias("occurrences"),
+        F.min(F.struct("item_id", location.cast("binary").alias("loc"))).alias("first"),
+    ).select("digest", "inflated_length", "occurrences", F.col("first.item_id").alias("first_item"),
+             F.col("first.loc").cast("string").alias("first_location"))
+    one = rows.groupBy(F.col("artifact").alias("digest")).agg(F.first("payload").alias("payload"))
+    one.mapInArrow(_save_payloads(folder), "digest string, saved boolean").count()
+    return listing
+
+
+def carve_payloads_query(spark, root):
+    return carve_payloads(_items(spark, root), _known(spark, root), scratch_path(spark, "payloads")).checkpoint()
+
+
+# ---------------------------------------------------------------- further artifact types
+
+
+CUSTOM_SCANNERS = ("url", "ipv4", "ether", "rfc822")
+
+
+def custom_artifact_scan(items: DataFrame, known: DataFrame | None, scanners=CUSTOM_SCANNERS) -> DataFrame:
+    """The recursive scan with further artifact types plugged in by name, at every depth."""
+    return scan_blobs(items, "item_id", "content", known, scanners=scanners).select("item_id", *FINDING_COLUMNS)

@@ -377,3 +377,21 @@ def export_image_files_query(spark: SparkSession, root: str) -> DataFrame:
     from ..session import scratch_path
 
     return export_image_files(read_table(spark, root, "image_blocks"), scratch_path(spark, "images")).checkpoint()
+
+
+def custom_artifact_scan(blocks: DataFrame, known: DataFrame | None, scanners=("url", "ipv4", "ether", "rfc822")) -> DataFrame:
+    """The image scan with further artifact types plugged in by name, at every depth."""
+    return scan_images(blocks, known, scanners=scanners).select("image_id", *FINDING_COLUMNS)
+
+
+def custom_artifact_scanners_query(spark: SparkSession, root: str) -> DataFrame:
+    """Further artifact types over both acquired images and exported files, as one result."""
+    from .evidence import custom_artifact_scan as items_scan
+
+    prepare(spark)
+    known = read_table(spark, root, "known_digests")
+    a = custom_artifact_scan(read_table(spark, root, "image_blocks"), known).select(
+        F.lit("image").alias("source"), F.col("image_id").alias("source_id"), *FINDING_COLUMNS)
+    b = items_scan(read_table(spark, root, "evidence_items"), known).select(
+        F.lit("item").alias("source"), F.col("item_id").alias("source_id"), *FINDING_COLUMNS)
+    return a.unionByName(b).where(~F.col("artifact_class").isin("email", "gzip", "zip"))

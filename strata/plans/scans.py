@@ -40,6 +40,7 @@ def scan_blobs(
     classes=ALL_CLASSES,
     max_depth: int = DEFAULT_MAX_DEPTH,
     budget: int = codecs.DEFAULT_BUDGET,
+    scanners: dict | None = None,
 ) -> DataFrame:
     """Recursive scan of a table with one blob per row.
 
@@ -47,46 +48,61 @@ def scan_blobs(
     are collapsed by key, so the content itself is never shuffled.
     """
     bk, big = broadcast_known(known)
-    found = scan_buffers(blob_buffers(items, id_col, content_col), [id_col], classes, max_depth, budget, bk)
+    found = scan_buffers(blob_buffers(items, id_col, content_col), [id_col], classes, max_depth, budget, bk, scanners=scanners)
     found = found.dropDuplicates([id_col, "recursion_prefix", "byte_offset", "artifact_class"])
     if big is not None:
         found = apply_suppression(found, big, [id_col])
     return found
 
 
-def scan_images(
+def scan_image_buffers(
+    bufs: DataFrame,
     blocks: DataFrame,
-    known: DataFrame | None = None,
+    bk,
+    big: DataFrame | None,
     classes=ALL_CLASSES,
     max_depth: int = DEFAULT_MAX_DEPTH,
     budget: int = codecs.DEFAULT_BUDGET,
     chunk_size: int = DEFAULT_CHUNK,
-    tail: int = DEFAULT_TAIL,
-    chunks: DataFrame | None = None,
-    long_blocks: DataFrame | None = None,
+    scanners: dict | None = None,
 ) -> DataFrame:
-    """Recursive scan of block-delivered images, with image-absolute top-level offsets.
-
-    With ``chunks`` (``image_id``, ``chunk_start``) only those chunks are scanned;
-    ``long_blocks`` then supplies the blocks for containers that outrun a chunk.
-    The result keeps ``chunk_start``, the chunk that owns each finding.
+    """Scan image chunk buffers; containers that outrun a buffer are re-read from ``blocks``.
 
-    Each chunk buffer carries ``tail`` bytes past its end. A container that needs
-    more is re-read once with a buffer as long as the inflation budget allows, by
-    a join through the chunks it spans. The first pass is checkpointed so that
-    the tree walk runs once.
+    The first pass is checkpointed so that the tree walk runs once. A container
+    that needs more bytes than its chunk's buffer holds is re-read once with a
+    buffer as long as the inflation budget allows, by a join through the chunks
+    it spans.
     """
-    bk, big = broadcast_known(known)
-    bufs = image_buffers(blocks, chunk_size, tail, chunks=chunks)
     keys = ["image_id", "chunk_start"]
-    first = scan_buffers(bufs, keys, classes, max_depth, budget, bk, keep_unresolved=True).checkpoint()
+    first = scan_buffers(bufs, keys, classes, max_depth, budget, bk, keep_unresolved=True, scanners=scanners).checkpoint()
     found = first.where(F.col("artifact_class") != "unresolved")
     pending = first.where(F.col("artifact_class") == "unresolved").select("image_id", "byte_offset")
     if not pending.isEmpty():
         span = budget + budget // 1024 + (1 << 20)
-        source = long_blocks if long_blocks is not None else blocks
-        long = container_buffers(source, pending, span, chunk_size)
-        found = found.unionByName(scan_buffers(long, keys, classes, max_depth, budget, bk))
+        long = container_buffers(blocks, pending, span, chunk_size)
+        found = found.unionByName(scan_buffers(long, keys, classes, max_depth, budget, bk, scanners=scanners))
     if big is not None:
         found = apply_suppression(found, big, keys)
     return found
+
+
+def scan_images(
+    blocks: DataFrame,
+    known: DataFrame | None = None,
+    classes=ALL_CLASSES,
+    max_depth: int = DEFAULT_MAX_DEPTH,
+    budget: int = codecs.DEFAULT_BUDGET,
+    chunk_size: int = DEFAULT_CHUNK,
+    tail: int = DEFAULT_TAIL,
+    chunks: DataFrame | None = None,
+    scanners: dict | None = None,
+) -> DataFrame:
+    """Recursive scan of block-delivered images, with image-absolute top-level offsets.
+
+    Each chunk buffer carries ``tail`` bytes past its end. With ``chunks``
+    (``image_id``, ``chunk_start``) only those chunks are scanned. The result
+    keeps ``chunk_start``, the chunk that owns each finding.
+    """
+    bk, big = broadcast_known(known)
+    bufs = image_buffers(blocks, chunk_size, tail, chunks=chunks)
+    return scan_image_buffers(bufs, blocks, bk, big, classes, max_depth, budget, chunk_size, scanners)
