@@ -14,10 +14,13 @@ def plan_text(df):
     return buf.getvalue()
 
 
-def test_table_email_scan_has_no_python(spark):
-    docs = spark.createDataFrame([(1, "x a@b.org y")], "doc_id bigint, text string")
-    plan = plan_text(text_email_hits(docs, "text", ["doc_id"]))
-    assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+
+
+def test_table_email_scan_has_no_python(spark, workdir):
+    spark.createDataFrame([(1, "x a@b.org y")], "doc_id bigint, text string").write.parquet(f"{workdir}/docs")
+    plan = plan_text(text_email_hits(spark.read.parquet(f"{workdir}/docs"), "text", ["doc_id"]))
+    assert not [n for n in PYTHON_NODES if n in plan]
 
 
 def test_blob_scan_never_shuffles_content(spark):
