@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""SQL statements (DuckDB dialect) of what some queries return, used as tests.
 
 Each statement reads the tables as views named after them. They are kept only
 where SQL can state the result independently of the Spark implementation.

@@ -1,4 +1,4 @@
-"""End-to-end scan of a folder of raw files, as the reference job does for disk images.
+"""End-to-end scan of a folder of raw files such as disk images.
 
 List every file (hidden names included), cut each into byte ranges, read the
 ranges with overlap inside tasks, scan recursively, and write findings with exact

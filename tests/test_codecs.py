@@ -9,7 +9,7 @@ G = bytes.fromhex("1f8b08000000000000ff2bc9b75248ccc94c4e7548ad48cc2dc849d54bcec
 E = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
 
 
-def test_fixture_digest():
+def test_known_digest():
     assert codecs.inflate(G, 0, "gzip").md5 == H
 
 
