@@ -59,7 +59,7 @@ def scan_path(
     if observation is not None:
         reads = reads.observe(
             observation,
-            F.count_distinct("path").alias("files"),
+            F.count(F.when(F.col("chunk_start") == 0, 1)).alias("files"),
             F.coalesce(F.sum("chunk_length"), F.lit(0)).alias("bytes"),
             F.count(F.col("error")).alias("read_errors"),
         )

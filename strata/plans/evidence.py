@@ -48,7 +48,7 @@ def write_evidence_scan(items: DataFrame, known: DataFrame | None, out: str) ->
 
 
 def scan_evidence_items_query(spark, root):
-    return scan_evidence_items(_items(spark, root), _known(spark, root))
+    return write_evidence_scan(_items(spark, root), _known(spark, root), scratch_path(spark, "evidence-scan"))
 
 
 def recursive_scan(items: DataFrame) -> DataFrame:

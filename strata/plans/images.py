@@ -28,11 +28,16 @@ def scan_image_blocks(blocks: DataFrame, known: DataFrame | None = None, **optio
 
 
 def write_image_scan(spark: SparkSession, blocks: DataFrame, known: DataFrame | None, out: str) -> dict:
-    """Run the image scan and write findings and error rows as Parquet; return counts."""
+    """Run the image scan and write Parquet tables under ``out``; return what was scanned.
+
+    ``findings`` holds one row per finding; ``errors`` one row per unreadable
+    block; ``gaps`` one row per missing or unreadable byte range.
+    """
     prepare(spark)
     found = scan_images(blocks, known)
     found.select("image_id", *FINDING_COLUMNS).write.mode("overwrite").parquet(f"{out}/findings")
     img.scan_errors(blocks).write.mode("overwrite").parquet(f"{out}/errors")
+    block_gaps(blocks).write.mode("overwrite").parquet(f"{out}/gaps")
     stats = img.dedupe_blocks(blocks).agg(
         F.countDistinct("image_id").alias("images"),
         F.count(F.lit(1)).alias("blocks"),
@@ -42,8 +47,11 @@ def write_image_scan(spark: SparkSession, blocks: DataFrame, known: DataFrame |
 
 
 def scan_image_blocks_query(spark: SparkSession, root: str) -> DataFrame:
-    prepare(spark)
-    return scan_image_blocks(read_table(spark, root, "image_blocks"), read_table(spark, root, "known_digests"))
+    from ..session import scratch_path
+
+    out = scratch_path(spark, "image-scan")
+    write_image_scan(spark, read_table(spark, root, "image_blocks"), read_table(spark, root, "known_digests"), out)
+    return spark.read.parquet(f"{out}/findings")
 
 
 def scan_errors_query(spark: SparkSession, root: str) -> DataFrame:
@@ -290,7 +298,14 @@ def write_quarantine(blocks: DataFrame, media: DataFrame, clean_path: str, quara
 
 
 def quarantine_blocks_query(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_blocks(read_table(spark, root, "image_blocks"), read_table(spark, root, "media_images"))
+    from ..session import scratch_path
+
+    base = scratch_path(spark, "quarantine")
+    write_quarantine(read_table(spark, root, "image_blocks"), read_table(spark, root, "media_images"), f"{base}/clean", f"{base}/bad")
+    return spark.read.parquet(f"{base}/bad").select(
+        "image_id", "block_offset", "read_error", "captured_at", "received_at",
+        F.length("content").cast("bigint").alias("content_length"), "reason",
+    )
 
 
 # ---------------------------------------------------------------- raw image files

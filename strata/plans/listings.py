@@ -111,8 +111,41 @@ def upsert_manifest(manifest: DataFrame | None, listings: DataFrame, latest_by_r
     )
 
 
+def write_manifest(listings: DataFrame, table: str) -> DataFrame:
+    """Upsert ``listings`` into the manifest table at ``table`` (a new version folder per call)."""
+    import uuid
+
+    spark = listings.sparkSession
+    versions = f"{table}/versions"
+    try:
+        current = spark.read.parquet(f"{table}/current")
+        latest = spark.read.parquet(f"{table}/latest")
+        base = spark.read.parquet(f"{versions}/{current.first()[0]}")
+    except Exception:  # first upsert into an empty table
+        base, latest = None, None
+    merged = upsert_manifest(base, listings, latest)
+    name = uuid.uuid4().hex
+    merged.write.parquet(f"{versions}/{name}")
+    written = spark.read.parquet(f"{versions}/{name}")
+    seen = written.groupBy("root").agg(F.max("last_snapshot").alias("latest")).unionByName(
+        listings.groupBy("root").agg(F.max("snapshot_id").alias("latest"))
+    )
+    if latest is not None:
+        seen = seen.unionByName(latest)
+    seen.groupBy("root").agg(F.max("latest").alias("latest")).checkpoint().write.mode("overwrite").parquet(f"{table}/latest")
+    spark.createDataFrame([(name,)], "version string").write.mode("overwrite").parquet(f"{table}/current")
+    return written
+
+
 def current_manifest_query(spark: SparkSession, root: str) -> DataFrame:
-    return current_manifest(read_table(spark, root, "dir_listings"))
+    """Apply the listing snapshots to a manifest table in two upserts, newest half first."""
+    from ..session import scratch_path
+
+    dl = read_table(spark, root, "dir_listings")
+    table = scratch_path(spark, "manifest")
+    cut = dl.agg(F.percentile_approx("snapshot_id", 0.5)).first()[0]
+    write_manifest(dl.where(F.col("snapshot_id") > cut), table)
+    return write_manifest(dl.where(F.col("snapshot_id") <= cut), table)
 
 
 def new_addresses_by_snapshot(listings: DataFrame, item_findings: DataFrame) -> DataFrame:
