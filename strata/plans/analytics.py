@@ -46,10 +46,23 @@ def domain_histogram(findings: DataFrame) -> DataFrame:
     )
 
 
+TOPK_SALTS = 64
+
+
 def top_emails_per_image(findings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent addresses per image, ties by address in byte order.
+
+    Exact in two steps, so one image with most of the addresses is not ranked in
+    one task: the top ``k`` within each (image, hash bucket of the address), then
+    the top ``k`` of those at most ``64 k`` candidates per image.
+    """
     counts = emails(findings).groupBy("image_id", "address").agg(F.count(F.lit(1)).alias("occurrences"))
-    w = Window.partitionBy("image_id").orderBy(F.desc("occurrences"), F.col("address").cast("binary"))
-    ranked = counts.withColumn("place", F.row_number().over(w).cast("bigint"))
+    order = [F.desc("occurrences"), F.col("address").cast("binary")]
+    salted = counts.withColumn("_salt", F.pmod(F.xxhash64("address"), F.lit(TOPK_SALTS)))
+    local = salted.withColumn("_r", F.row_number().over(Window.partitionBy("image_id", "_salt").orderBy(*order)))
+    ranked = local.where(F.col("_r") <= k).withColumn(
+        "place", F.row_number().over(Window.partitionBy("image_id").orderBy(*order)).cast("bigint")
+    )
     return ranked.where(F.col("place") <= k).select("image_id", "place", "address", "occurrences")
 
 

@@ -45,6 +45,7 @@ def scan_path(
     classes=ALL_CLASSES,
     budget: int = codecs.DEFAULT_BUDGET,
     observation: Observation | None = None,
+    scanners=None,
 ) -> DataFrame:
     """Findings of every file under ``root``: path, recursion_prefix, byte_offset, artifact_class, artifact, depth, lineage.
 
@@ -55,15 +56,15 @@ def scan_path(
     bk, big = broadcast_known(known)
     files = fs_src.list_files(spark, root)
     plan = fs_src.plan_chunks(files, chunk_size)
-    reads = fs_src.read_ranges(plan, root, fs_src.HEAD, tail)
     if observation is not None:
-        reads = reads.observe(
+        plan = plan.observe(
             observation,
             F.count(F.when(F.col("chunk_start") == 0, 1)).alias("files"),
             F.coalesce(F.sum("chunk_length"), F.lit(0)).alias("bytes"),
-            F.count(F.col("error")).alias("read_errors"),
         )
-    first = scan_buffers(_buffers(reads), ["path"], classes, budget=budget, known=bk, keep_unresolved=True).checkpoint()
+    reads = fs_src.read_ranges(plan, root, fs_src.HEAD, tail, skip_zero=not scanners)
+    first = scan_buffers(_buffers(reads), ["path"], classes, budget=budget, known=bk, keep_unresolved=True,
+                         scanners=scanners).checkpoint()
     found = first.where(F.col("artifact_class") != "unresolved")
     pending = first.where(F.col("artifact_class") == "unresolved")
     if not pending.isEmpty():
@@ -73,7 +74,7 @@ def scan_path(
         )
         long_reads = fs_src.read_ranges(long_plan, root, 0, span)
         long_bufs = _buffers(long_reads).withColumn("more_after", F.lit(False))
-        found = found.unionByName(scan_buffers(long_bufs, ["path"], classes, budget=budget, known=bk))
+        found = found.unionByName(scan_buffers(long_bufs, ["path"], classes, budget=budget, known=bk, scanners=scanners))
     if big is not None:
         found = apply_suppression(found, big, ["path"])
     return found

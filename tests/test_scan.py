@@ -124,3 +124,19 @@ def test_retried_and_repeated_blocks(spark):
     ]
     f = scan_images(_blocks(spark, rows)).collect()
     assert [(r.byte_offset, r.artifact) for r in f] == [(0, "mallory@example.com")]
+
+
+def test_long_container_is_reread(spark):
+    import random
+
+    rnd = random.Random(7)
+    noise = bytes(rnd.getrandbits(8) for _ in range(300_000))
+    inner = noise + b" frank@example.com " + noise[:1000]
+    blob = b"p" * 5000 + gzip_bytes(inner, 1) + b" grace@example.org"
+    blocks = _blocks(spark, image_bytes(blob, 4096))
+    small = scan_images(blocks, chunk_size=8192, tail=1024).select("recursion_prefix", "byte_offset", "artifact_class", "artifact")
+    big = scan_images(blocks).select("recursion_prefix", "byte_offset", "artifact_class", "artifact")
+    got = sorted(tuple(r) for r in small.collect())
+    assert got == sorted(tuple(r) for r in big.collect())
+    assert ("", 5000, "gzip", __import__("hashlib").md5(inner).hexdigest()) in got
+    assert ("5000-GZIP", 300_001, "email", "frank@example.com") in got
