@@ -151,13 +151,25 @@ def container_fingerprints_query(spark, root):
 def nearest_rank(values: DataFrame, group: str, value: str, quantiles: dict[str, float]) -> DataFrame:
     """Exact nearest-rank percentiles per group: the value at position ceil(q n).
 
-    Values are first counted per (group, value); running counts over those
-    distinct values locate each target rank, so the sort covers distinct values
-    rather than all rows.
+    Values are counted per (group, value) and range-partitioned; running counts
+    are taken inside each range and offset by the totals of the ranges before
+    it, so no task holds all values of a group.
     """
+    spark = values.sparkSession
+    n_parts = max(1, spark.sparkContext.defaultParallelism)
     counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("upto", F.sum("c").over(w)).withColumn("n", F.sum("c").over(Window.partitionBy(group)))
+    ranged = counts.repartitionByRange(n_parts, group, value).withColumn("_p", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy(group, "_p").agg(F.sum("c").alias("_t"))
+    before = Window.partitionBy(group).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select(
+        group, "_p",
+        F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_base"),
+        F.sum("_t").over(Window.partitionBy(group)).alias("n"),
+    )
+    local = ranged.withColumn(
+        "upto", F.sum("c").over(Window.partitionBy(group, "_p").orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    )
+    cum = local.join(F.broadcast(bases), [group, "_p"]).withColumn("upto", F.col("upto") + F.col("_base"))
     aggs = [
         F.min(F.when(F.col("upto") >= F.ceil(F.col("n") * q), F.col(value))).alias(name) for name, q in quantiles.items()
     ]

@@ -103,8 +103,11 @@ def upsert_manifest(manifest: DataFrame | None, listings: DataFrame, latest_by_r
         F.max_by(F.struct("item_id", "length", "modified_at"), "last_snapshot").alias("r"),
     )
     latest = listings.groupBy("root").agg(F.max("snapshot_id").alias("latest"))
+    if manifest is not None:
+        latest = latest.unionByName(manifest.groupBy("root").agg(F.max("last_snapshot").alias("latest")))
     if latest_by_root is not None:
-        latest = latest.unionByName(latest_by_root).groupBy("root").agg(F.max("latest").alias("latest"))
+        latest = latest.unionByName(latest_by_root)
+    latest = latest.groupBy("root").agg(F.max("latest").alias("latest"))
     return merged.join(latest, "root").select(
         "root", "path", "r.item_id", "r.length", "r.modified_at", "first_snapshot", "last_snapshot",
         (F.col("last_snapshot") != F.col("latest")).alias("deleted"),
