@@ -162,10 +162,11 @@ def image_extents(blocks: DataFrame, media: DataFrame) -> DataFrame:
         F.count(F.when(readable, 1)).alias("blocks_readable"),
         F.count(F.when(~readable, 1)).alias("blocks_unreadable"),
         F.coalesce(F.sum(F.when(readable, F.length("content"))), F.lit(0)).cast("bigint").alias("bytes_present"),
-        F.max(F.when(readable, F.col("block_offset") + F.length("content"))).cast("bigint").alias("extent_end"),
     )
     times = blocks.groupBy("image_id").agg(
-        F.min("captured_at").alias("first_captured"), F.max("received_at").alias("last_received")
+        F.min("captured_at").alias("first_captured"),
+        F.max("received_at").alias("last_received"),
+        F.max(F.when(readable, F.col("block_offset") + F.length("content"))).cast("bigint").alias("extent_end"),
     )
     declared = media.groupBy("image_id").agg(F.max("declared_size").alias("declared_size"))
     out = per.join(times, "image_id").join(declared, "image_id", "left")
@@ -186,13 +187,13 @@ BUCKET = 1 << 24
 
 
 def covered_ranges(blocks: DataFrame) -> DataFrame:
-    """Maximal covered ranges per image: image_id, range_start, range_end.
+    """Maximal ranges covered by readable rows per image: image_id, range_start, range_end.
 
     Blocks are merged inside 16 MiB buckets first, so the per-image window only
     sees a few intervals per bucket even for one huge image.
     """
-    kept = img.dedupe_blocks(blocks).where(F.col("content").isNotNull() & (F.length("content") > 0))
-    iv = kept.select(
+    readable = blocks.where(F.col("content").isNotNull() & (F.length("content") > 0))
+    iv = readable.select(
         "image_id",
         F.floor(F.col("block_offset") / BUCKET).alias("bucket"),
         F.struct(F.col("block_offset").alias("s"), (F.col("block_offset") + F.length("content")).alias("e")).alias("iv"),
@@ -330,6 +331,16 @@ def _write_images(out: str):
         def finish():
             if state["id"] is None:
                 return
+            if state["want"] > state["pos"]:
+                if local:
+                    state["fh"].truncate(state["want"])
+                else:
+                    gap = state["want"] - state["pos"]
+                    while gap:
+                        step = min(gap, 1 << 20)
+                        state["fh"].write(b"\x00" * step)
+                        gap -= step
+                state["end"] = state["want"]
             state["fh"].close()
             final = f"{top}/{state['id']}.img"
             filesystem.move(state["partial"], final)
@@ -339,12 +350,13 @@ def _write_images(out: str):
             ids = batch.column(0).to_pylist()
             offs = batch.column(1).to_pylist()
             datas = batch.column(2).to_pylist()
-            for image_id, off, data in zip(ids, offs, datas):
+            wants = batch.column(3).to_pylist()
+            for image_id, off, data, want in zip(ids, offs, datas, wants):
                 if image_id != state["id"]:
                     finish()
                     partial = f"{top}/{image_id}.img.partial"
                     fh = open(partial, "wb") if local else filesystem.open_output_stream(partial)
-                    state.update(id=image_id, fh=fh, partial=partial, pos=0, bytes=0, end=0)
+                    state.update(id=image_id, fh=fh, partial=partial, pos=0, bytes=0, end=0, want=want)
                 fh = state["fh"]
                 if off < state["pos"]:
                     data = data[state["pos"] - off:]
@@ -379,7 +391,10 @@ def export_image_files(blocks: DataFrame, out: str) -> DataFrame:
     """
     prepare(blocks.sparkSession)
     kept = img.dedupe_blocks(blocks).where(F.col("content").isNotNull() & (F.length("content") > 0))
-    ordered = kept.select("image_id", "block_offset", "content").repartition("image_id").sortWithinPartitions("image_id", "block_offset")
+    ends = blocks.where(F.col("content").isNotNull()).groupBy("image_id").agg(
+        F.max(F.col("block_offset") + F.length("content")).cast("bigint").alias("_end"))
+    ordered = (kept.select("image_id", "block_offset", "content").join(ends, "image_id")
+               .repartition("image_id").sortWithinPartitions("image_id", "block_offset"))
     written = ordered.mapInArrow(_write_images(out), "image_id bigint, bytes_written bigint, file_length bigint")
     holes = block_gaps(blocks).groupBy("image_id").agg(F.count(F.lit(1)).alias("holes"))
     return written.join(holes, "image_id", "left").select(
