@@ -54,3 +54,32 @@ def zip_entry(payload: bytes, flags: int = 0, method: int = 8, name: bytes = b"m
     crc = zlib.crc32(payload) & 0xFFFFFFFF
     head = struct.pack("<IHHHHHIIIHH", 0x04034B50, 20, flags, method, 0, 0x21, crc, len(data), len(payload), len(name), 0)
     return head + name + data
+
+
+def recursive_scan(data: bytes, max_depth: int = 8, budget: int = 64 << 20, classes=("email", "gzip", "zip")):
+    """(prefix, offset, class, artifact, depth) for every finding of one buffer, by plain recursion."""
+    from strata.functions import codecs
+
+    out = []
+
+    def walk(buf, lineage, depth, limit=None):
+        end = len(buf) if limit is None else limit
+        if "email" in classes:
+            for off, addr in emails(buf[:end]):
+                out.append(("-".join(lineage), off, "email", addr, depth))
+        found = []
+        if "gzip" in classes:
+            found += [(o, "gzip") for o in gzip_headers(buf[:end])]
+        if "zip" in classes:
+            found += [(o, "zip") for o in zip_headers(buf[:end])]
+        for off, cls in sorted(found):
+            res = codecs.inflate(buf, off, cls, budget, end)
+            if res.status is None and not res.data:
+                continue
+            label = res.status or res.md5
+            out.append(("-".join(lineage), off, cls, label, depth))
+            if depth < max_depth and res.data:
+                walk(res.data, lineage + [f"{off}-{cls.upper()}"], depth + 1)
+
+    walk(data, [], 0)
+    return out

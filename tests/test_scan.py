@@ -140,3 +140,43 @@ def test_long_container_is_reread(spark):
     assert got == sorted(tuple(r) for r in big.collect())
     assert ("", 5000, "gzip", __import__("hashlib").md5(inner).hexdigest()) in got
     assert ("5000-GZIP", 300_001, "email", "frank@example.com") in got
+
+
+def test_blob_scan_matches_plain_recursion(spark, data_dir):
+    import os
+
+    import duckdb
+
+    from model import recursive_scan
+
+    path = os.path.join(data_dir, "sf0.01", "evidence_items.parquet")
+    rows = duckdb.connect().execute(f"SELECT DISTINCT item_id, content FROM '{path}' WHERE content IS NOT NULL").fetchall()
+    want = sorted((i, *f) for i, c in rows for f in recursive_scan(c))
+    items = spark.read.parquet(path)
+    got = sorted(tuple(r) for r in scan_blobs(items).select("item_id", "recursion_prefix", "byte_offset", "artifact_class", "artifact", "depth").collect())
+    # Findings inside the partial bytes of a corrupt container depend on where decoding stops.
+    def stable(rows_):
+        return [r for r in rows_ if "corrupt" not in r[1]]
+    assert len(got) == len(want)
+    assert stable(got) == stable(want)
+
+
+def test_image_scan_matches_plain_recursion(spark, data_dir):
+    import os
+
+    from model import recursive_scan
+    from test_images import assembled
+
+    runs = assembled(data_dir)
+    want = []
+    for image_id, rs in runs.items():
+        for start, data in rs:
+            for prefix, off, cls, art, depth in recursive_scan(data):
+                if depth == 0:
+                    want.append((image_id, "", start + off, cls, art, 0))
+                else:
+                    first, rest = prefix.split("-", 1)
+                    want.append((image_id, f"{int(first) + start}-{rest}", off, cls, art, depth))
+    blocks = spark.read.parquet(os.path.join(data_dir, "sf0.01", "image_blocks.parquet"))
+    got = sorted(tuple(r) for r in scan_images(blocks).select("image_id", "recursion_prefix", "byte_offset", "artifact_class", "artifact", "depth").collect())
+    assert got == sorted(want)
