@@ -29,10 +29,10 @@ def broadcast_known(known: DataFrame | None, limit: int = BROADCAST_LIMIT):
     if known is None:
         return None, None
     digests = known_digest_list(known)
-    n = digests.count()
-    if n > limit:
+    head = digests.limit(limit + 1).collect()
+    if len(head) > limit:
         return None, digests
-    values = frozenset(r.digest for r in digests.collect())
+    values = frozenset(r.digest for r in head)
     return known.sparkSession.sparkContext.broadcast(values), None
 
 

@@ -26,11 +26,6 @@ HEAD = 64
 DEFAULT_TAIL = 256 * 1024
 
 
-def scan_partitions(spark) -> int:
-    """Partitions for CPU-bound scan stages: the shuffle setting, at least two per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
-
-
 def _choice_key() -> Column:
     """Ordering of competing rows of one offset: the first one wins."""
     return F.struct(
@@ -176,9 +171,6 @@ def image_buffers(
     if chunks is not None:
         wanted = chunks.select("image_id", (F.col("chunk_start") / c).cast("bigint").alias("chunk")).distinct()
         rows = rows.join(wanted, ["image_id", "chunk"], "left_semi")
-    # Scanning a chunk costs CPU, not I/O, so chunks are spread over at least two
-    # tasks per core instead of letting the shuffle be coalesced by bytes.
-    rows = rows.repartition(scan_partitions(blocks.sparkSession), "image_id", "chunk")
     grouped = rows.groupBy("image_id", "chunk").agg(F.array_sort(F.collect_list("b")).alias("all"))
     start = F.col("chunk") * c
     out = _assemble(
