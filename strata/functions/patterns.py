@@ -22,6 +22,10 @@ BUILTIN = {
 }
 
 
+# A literal every match of a built-in scanner contains; buffers without it are skipped.
+GATES = {"url": "://", "ipv4": ".", "ether": ":", "rfc822": ": "}
+
+
 def resolve(scanners) -> dict[str, str]:
     """Scanner names or a name-to-pattern mapping, as a mapping."""
     if scanners is None:
@@ -40,6 +44,9 @@ def with_pattern_hits(
     """Add ``out``: owned matches of ``regex`` as ``array<struct<byte_offset, artifact, artifact_class>>``."""
     tag = f"_{out}"
     pieces, matches, lens, starts = f"{tag}_p", f"{tag}_m", f"{tag}_l", f"{tag}_s"
+    gate = GATES.get(name) if BUILTIN.get(name) == regex else None
+    if gate is not None:
+        text = F.when(text.contains(gate), text)
     df = materialize(
         df,
         **{
