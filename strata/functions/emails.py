@@ -55,6 +55,10 @@ def with_email_hits(
     """
     tag = f"_{out}"
     pieces, positions = f"{tag}_pieces", f"{tag}_positions"
+    # Bounds become columns first: an expression used inside a lambda is evaluated per element.
+    bounds = {f"{tag}_ds": data_start, f"{tag}_os": own_start, f"{tag}_oe": own_end}
+    df = materialize(df, **bounds)
+    data_start, own_start, own_end = (F.col(c) for c in bounds)
     df = with_delimiter_positions(df, text, ANCHOR_SPLIT, tag)
 
     def one(at: Column, k: Column) -> Column:
@@ -69,6 +73,8 @@ def with_email_hits(
             F.concat(local, F.lit("@"), domain).alias("artifact"),
         )
 
-    hits = F.filter(F.transform(positions, one), lambda h: (h["anchor"] >= own_start) & (h["anchor"] < own_end))
-    hits = F.transform(hits, lambda h: F.struct(h["byte_offset"].alias("byte_offset"), h["artifact"].alias("artifact")))
-    return materialize(df, **{out: hits}).drop(pieces, positions)
+    raw = f"{tag}_raw"
+    owned = F.filter(F.transform(positions, one), lambda h: (h["anchor"] >= own_start) & (h["anchor"] < own_end))
+    df = materialize(df, **{raw: owned}).drop(pieces, positions)
+    hits = F.transform(raw, lambda h: F.struct(h["byte_offset"].alias("byte_offset"), h["artifact"].alias("artifact")))
+    return materialize(df, **{out: hits}).drop(raw, *bounds)

@@ -44,6 +44,9 @@ def with_pattern_hits(
     """Add ``out``: owned matches of ``regex`` as ``array<struct<byte_offset, artifact, artifact_class>>``."""
     tag = f"_{out}"
     pieces, matches, lens, starts = f"{tag}_p", f"{tag}_m", f"{tag}_l", f"{tag}_s"
+    bounds = {f"{tag}_ds": data_start, f"{tag}_os": own_start, f"{tag}_oe": own_end}
+    df = materialize(df, **bounds)
+    data_start, own_start, own_end = (F.col(c) for c in bounds)
     gate = GATES.get(name) if BUILTIN.get(name) == regex else None
     if gate is not None:
         text = F.when(text.contains(gate), text)
@@ -71,4 +74,4 @@ def with_pattern_hits(
         ),
     )
     hits = F.filter(hits, lambda h: (h["byte_offset"] >= own_start) & (h["byte_offset"] < own_end))
-    return materialize(df, **{out: hits}).drop(pieces, matches, lens, starts)
+    return materialize(df, **{out: hits}).drop(pieces, matches, lens, starts, *bounds)

@@ -20,12 +20,15 @@ def with_signature_offsets(
 ) -> DataFrame:
     """Add ``out``: absolute offsets of owned signatures of one class, ascending."""
     tag = f"_{out}"
+    bounds = {f"{tag}_ds": data_start, f"{tag}_os": own_start, f"{tag}_oe": own_end}
+    df = materialize(df, **bounds)
+    data_start, own_start, own_end = (F.col(c) for c in bounds)
     df = with_delimiter_positions(df, text, SPLITS[artifact_class], tag)
     offsets = F.filter(
         F.transform(f"{tag}_positions", lambda p: p + data_start),
         lambda o: (o >= own_start) & (o < own_end),
     )
-    return materialize(df, **{out: offsets}).drop(f"{tag}_pieces", f"{tag}_positions")
+    return materialize(df, **{out: offsets}).drop(f"{tag}_pieces", f"{tag}_positions", *bounds)
 
 
 def le16_at(text: Column, data_start: Column, offset: Column, gap: str) -> Column:
