@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.digests import known_digest_list, normalize_digest, is_valid_digest
+from ..operators.components import connected_components
 from ..session import prepare
 from ..sources.tables import read_table
 from .images import scan_image_blocks
@@ -95,30 +96,6 @@ def image_address_links(findings: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label propagation to the least node id of each component.
-
-    ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst``. Each round is a join
-    and an aggregation; labels are checkpointed so lineage stays short. The loop
-    stops when no label changes.
-    """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = und.checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        proposals = und.join(labels, und.src == labels.id).select(F.col("dst").alias("id"), F.col("label").alias("cand"))
-        new = (
-            labels.join(proposals.groupBy("id").agg(F.min("cand").alias("cand")), "id", "left")
-            .select("id", F.least("label", F.coalesce("cand", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if not changed:
-            break
-    return labels
-
-
 def image_clusters(findings: DataFrame) -> DataFrame:
     nodes = emails(findings).select(F.col("image_id").alias("id")).distinct()
     links = image_address_links(findings).select(F.col("image_a").alias("src"), F.col("image_b").alias("dst"))
