@@ -13,7 +13,6 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from ..session import prepare
 from .languages import held_out, letter_table
 
-LABELLED_ROWS = 20_000
+LABELLED_ROWS = 8_000
 STEM_LETTERS = (4, 5, 6, 8)
 LEAST_SHARE = 0.01
 LEAST_PRECISION = 0.8
@@ -38,11 +37,11 @@ LOOKALIKES = {
 _SWAP, _REPEAT, _KEEP = -1.0, -0.5, -6.0  # log-probabilities of the channel
 
 _WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(
-    r"(?<!\w)[^\W_](?:[ .\-_*][^\W_]){3,}(?!\w)"  # letters set apart
-    r"|(?<![\w@$!|+])(?=[\w@$!|+€]*[^\W\d_])[\w]*[0134578@$!|+€][\w@$!|+€]*\w"  # look-alikes in a word
-    r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"  # a letter three times or more
-)
+_APART = re.compile(r"(?<!\w)[^\W_](?:[ .\-_*][^\W_]){3,}(?!\w)")  # letters set apart
+_LOOKALIKE = re.compile(r"[0134578@$!|+€]\W*\w*[^\W\d_]")  # before a letter of the same word
+_TRIPLE = re.compile(r"([^\W\d_])\1\1")
+_KEPT_WORDS = 1_000_000
+_NONE: frozenset[str] = frozenset()
 _LONGEST = 40  # characters of a disguised word; longer runs are keys and digests
 
 
@@ -95,22 +94,31 @@ def restore(noisy: str, model: np.ndarray) -> str:
     return max((score + float(model[ord(c) if c.isalpha() and ord(c) < _ALPHABET else _END, _END]), text) for c, (score, text) in best.items())[1]
 
 
-class Reader:
-    """Finds the stems of a text's words, disguised words restored."""
+class Stems(dict):
+    """The stems of words by word as written, disguised words restored; only those in ``known`` if given."""
 
-    def __init__(self, model: np.ndarray):
-        self.restore = lru_cache(100_000)(lambda noisy: restore(noisy, model))
+    def __init__(self, model: np.ndarray, known: frozenset[str] | None = None):
+        super().__init__()
+        self.model, self.known = model, known
 
-    def stems(self, text: str | None) -> set[str]:
+    def _find(self, token: str) -> frozenset[str]:
+        words = _WORD.findall(token)
+        disguised = _TRIPLE.search(token) or (not token.isalpha() and _LOOKALIKE.search(token)) or " " in token
+        if disguised and len(token) <= _LONGEST:
+            words += _WORD.findall(restore(token, self.model))
+        stems = {w + "$" for w in words} | {w[:n] for w in words for n in STEM_LETTERS if len(w) >= n}
+        return frozenset(stems if self.known is None else stems & self.known)
+
+    def __missing__(self, token: str) -> frozenset[str]:
+        found = self._find(token)
+        if len(self) < _KEPT_WORDS:
+            self[token] = found or _NONE
+        return found
+
+    def of_text(self, text: str | None) -> frozenset[str]:
         text = (text or "").lower()
-        words = set(_WORD.findall(text))
-        for found in _DISGUISED.finditer(text):
-            if found.end() - found.start() <= _LONGEST:
-                words.update(_WORD.findall(self.restore(found[0])))
-        stems = {w + "$" for w in words}
-        for n in STEM_LETTERS:
-            stems |= {w[:n] for w in words if len(w) >= n}
-        return stems
+        apart = [self._find(m[0]) for m in _APART.finditer(text)]
+        return _NONE.union(*set(map(self.__getitem__, text.split())), *apart)
 
 
 def toxic_stems(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> tuple[dict[str, float], float]:
@@ -126,10 +134,10 @@ def toxic_stems(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> tuple[
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int((1 << 30) * min(1.0, LABELLED_ROWS / max(n, 1)))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, all_docs, toxic = Reader(model), Counter(), Counter()
+        reader, all_docs, toxic = Stems(model), Counter(), Counter()
         for batch in batches:
             for text, bad in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                stems = reader.stems(text) | {""}
+                stems = reader.of_text(text) | {""}
                 all_docs.update(stems)
                 if bad:
                     toxic.update(stems)
@@ -161,11 +169,11 @@ def score_toxicity(docs: DataFrame, stems: dict[str, float], base: float, model:
     known = frozenset(stems)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(model)
+        reader = Stems(model, known)
         for batch in batches:
             scores = []
             for text in batch["text"].to_pylist():
-                found = known & reader.stems(text)
+                found = reader.of_text(text)
                 odds = max((stems[s] for s in found), default=base)
                 scores.append(odds + (1 - odds) * (1 - math.exp(-0.1 * len(found))))
             predicted = [int(s >= 0.5) for s in scores]
