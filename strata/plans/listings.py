@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import prepare
+from ..session import path_exists, prepare
 from ..sources.tables import read_table
 from .analytics import ascii_lower
 from .evidence import scan_evidence_items
@@ -120,12 +120,11 @@ def write_manifest(listings: DataFrame, table: str) -> DataFrame:
 
     spark = listings.sparkSession
     versions = f"{table}/versions"
-    try:
+    base, latest = None, None
+    if path_exists(spark, f"{table}/current"):
         current = spark.read.parquet(f"{table}/current")
         latest = spark.read.parquet(f"{table}/latest")
         base = spark.read.parquet(f"{versions}/{current.first()[0]}")
-    except Exception:  # first upsert into an empty table
-        base, latest = None, None
     merged = upsert_manifest(base, listings, latest)
     name = uuid.uuid4().hex
     merged.write.parquet(f"{versions}/{name}")

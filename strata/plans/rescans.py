@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.suppress import broadcast_known
-from ..session import prepare
+from ..session import path_exists, prepare
 from ..sources.images import DEFAULT_CHUNK, DEFAULT_TAIL, image_buffers
 from ..sources.tables import read_table
 from .ledger import finished_ranges
@@ -56,11 +56,9 @@ def append_resumed(spark: SparkSession, new: DataFrame, artifacts: str, ledger:
     """Append new findings not yet in ``artifacts`` and log the resumed ranges as done in ``ledger``."""
     key = ["image_id", "recursion_prefix", "byte_offset", "artifact_class"]
     new = new.checkpoint()
-    try:
-        existing = spark.read.parquet(artifacts).select(*key)
-        fresh = new.join(existing, key, "left_anti")
-    except Exception:  # no table yet
-        fresh = new
+    fresh = new
+    if path_exists(spark, artifacts):
+        fresh = new.join(spark.read.parquet(artifacts).select(*key), key, "left_anti")
     fresh.write.mode("append").parquet(artifacts)
     pending = progress.groupBy("run_id", "image_id", "chunk_start").agg(
         F.max(F.col("state") == "done").alias("done"), F.max("chunk_length").alias("chunk_length")

@@ -28,7 +28,7 @@ def spread(df: DataFrame) -> DataFrame:
 def text_email_hits(df: DataFrame, text_col: str, keys: list[str]) -> DataFrame:
     """Rows ``keys..., byte_offset, artifact`` for every address in ``text_col``."""
     raw = F.encode(F.col(text_col), "UTF-8")
-    src = spread(df.where(F.col(text_col).isNotNull()).select(*keys, latin1(raw).alias("_t")))
+    src = spread(df.where(F.col(text_col).contains("@")).select(*keys, latin1(raw).alias("_t")))
     hits = with_email_hits(src, F.col("_t"), F.lit(0).cast("bigint"), F.lit(0).cast("bigint"), F.length("_t").cast("bigint"))
     return hits.select(*keys, F.inline("hits"))
 

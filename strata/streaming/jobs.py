@@ -179,11 +179,12 @@ def landing_scan(landing: str, findings: str, checkpoint: str, known: DataFrame
     """Scan each file that lands in ``landing`` exactly once; findings are appended per batch.
 
     The file source records processed paths in the checkpoint, so a file is
-    never scanned twice, also across restarts and when it lands again.
+    never scanned twice, also across restarts and when it lands again. Copies of
+    evidence keep their old times, so no file is too old.
     """
     prepare(spark)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).load(landing)
+    files = spark.readStream.format("binaryFile").schema(schema).option("maxFileAge", "36500d").load(landing)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         items = batch.select(F.element_at(F.split("path", "/"), -1).alias("path"), "content")

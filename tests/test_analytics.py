@@ -11,6 +11,12 @@ def test_connected_components(spark):
     assert got == {1: 1, 2: 2, 5: 2, 7: 2, 3: 3, 4: 3, 6: 3, 8: 3}
 
 
+def test_long_chain_is_one_component(spark):
+    nodes = spark.range(200).select("id")
+    edges = spark.range(199).selectExpr("id as src", "id + 1 as dst")
+    assert {r.label for r in A.connected_components(nodes, edges).collect()} == {0}
+
+
 def test_nearest_rank_percentiles(spark):
     values = [5, 1, 9, 9, 3, 7, 2, 8, 8, 4, 10]
     df = spark.createDataFrame([("a", v) for v in values], "g string, v bigint")

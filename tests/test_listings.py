@@ -49,3 +49,18 @@ def test_current_manifest_and_upsert_order(spark):
         return sorted(tuple(r) for r in df.collect())
 
     assert key(merged) == key(again) == key(L.current_manifest(table(spark, ROWS)).select(*merged.columns))
+
+
+def test_unreadable_manifest_is_not_taken_for_a_new_one(spark, workdir):
+    import os
+
+    import pytest
+
+    L.write_manifest(table(spark, ROWS), f"{workdir}/manifest")
+    kept = spark.read.parquet(f"{workdir}/manifest/current").first()[0]
+    with open(f"{workdir}/manifest/latest/part-broken.parquet", "w") as file:
+        file.write("not Parquet")  # deliberately corrupt, made up for the test
+    with pytest.raises(Exception):
+        L.write_manifest(table(spark, ROWS), f"{workdir}/manifest")
+    assert spark.read.parquet(f"{workdir}/manifest/current").first()[0] == kept
+    assert os.path.exists(f"{workdir}/manifest/versions/{kept}")

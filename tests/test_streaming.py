@@ -50,3 +50,17 @@ def test_hourly_intake_counts_kept_rows(spark, workdir):
     )
     got = jobs.read_hourly(spark, hourly).select(*want.columns)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_old_landed_files_are_scanned_once(spark, workdir):
+    landing, out, ckpt = f"{workdir}/in", f"{workdir}/found", f"{workdir}/ckpt"
+    os.makedirs(landing)
+    for k, age in enumerate([0, 40, 400]):
+        path = f"{landing}/file{k}.txt"
+        with open(path, "w") as file:
+            file.write(f"to user{k}@example.org now")
+        stamp = datetime(2026, 5, 1).timestamp() - age * 86400
+        os.utime(path, (stamp, stamp))
+        jobs.landing_scan(landing, out, ckpt, spark=spark).awaitTermination()
+    found = jobs.read_landed(spark, out).where("artifact_class = 'email'")
+    assert sorted(r.path for r in found.collect()) == ["file0.txt", "file1.txt", "file2.txt"]
