@@ -25,7 +25,7 @@ from .languages import held_out, letter_table
 LABELLED_ROWS = 8_000
 STEM_LETTERS = (4, 5, 6, 8)
 LEAST_SHARE = 0.01
-LEAST_PRECISION = 0.8
+LEAST_PRECISION = 0.95
 
 _ALPHABET = 592  # Latin letters and their accented forms; other characters count as a word end
 _END = 32
