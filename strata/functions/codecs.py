@@ -130,6 +130,17 @@ def inflate_gzip(buf: bytes, pos: int, budget: int = DEFAULT_BUDGET, limit: int
     return Inflated(None, data)
 
 
+def _zip64_sizes(extra: bytes) -> tuple[int, ...] | None:
+    """The 64-bit sizes in a local header's extra fields, or None if it has no zip64 field."""
+    at = 0
+    while at + 4 <= len(extra):
+        tag, size = struct.unpack_from("<HH", extra, at)
+        if tag == 1:
+            return struct.unpack_from(f"<{min(size, len(extra) - at - 4) // 8}Q", extra, at + 4)
+        at += 4 + size
+    return None
+
+
 def inflate_zip(buf: bytes, pos: int, budget: int = DEFAULT_BUDGET, limit: int | None = None) -> Inflated:
     """The entry of the zip local file header at ``pos``; the central directory is not used."""
     n = len(buf) if limit is None else limit
@@ -144,6 +155,11 @@ def inflate_zip(buf: bytes, pos: int, budget: int = DEFAULT_BUDGET, limit: int |
     if data_at > n:
         return Inflated(TRUNCATED, b"", True)
     descriptor = bool(flags & 0x08)
+    long_sizes = _zip64_sizes(buf[data_at - extra_len : data_at])
+    if long_sizes:
+        sizes = list(long_sizes)
+        usize = sizes.pop(0) if usize == 0xFFFFFFFF else usize
+        csize = sizes.pop(0) if csize == 0xFFFFFFFF and sizes else csize
     if method == 0:
         if csize > budget:
             avail = buf[data_at : min(data_at + budget, n)]
@@ -161,11 +177,12 @@ def inflate_zip(buf: bytes, pos: int, budget: int = DEFAULT_BUDGET, limit: int |
     if descriptor:
         # The sizes and CRC follow the data, with or without their own signature.
         j = end + 4 if buf.startswith(b"PK\x07\x08", end) else end
-        if j + 12 > n:
+        form = "<III" if long_sizes is None else "<IQQ"
+        if j + struct.calcsize(form) > n:
             return Inflated(TRUNCATED, data, True)
-        crc, csize_d, usize = struct.unpack_from("<III", buf, j)
+        crc, _, usize = struct.unpack_from(form, buf, j)
     actual_crc = zlib.crc32(data) & 0xFFFFFFFF
-    if crc != actual_crc or usize != (len(data) & 0xFFFFFFFF):
+    if crc != actual_crc or usize & 0xFFFFFFFF != len(data) & 0xFFFFFFFF:
         return Inflated(CORRUPT, data)
     return Inflated(None, data)
 

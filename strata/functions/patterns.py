@@ -1,7 +1,7 @@
 """Further artifact types as named regular expressions, found by native expressions.
 
 A scanner is a name and a Java regular expression over ISO-8859-1 text; its
-matches are taken left to right without overlap, and a match belongs to the
+matches are taken left to right without overlap, a match over absent bytes is none, and a match belongs to the
 buffer that owns its first byte. Positions are rebuilt from the pieces between
 matches and the matches themselves, as for addresses.
 """
@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .positions import materialize, with_prefix_sums
+from .positions import GAP, materialize, with_prefix_sums
 
 # Built-in scanners beyond email, gzip and zip, selected by name.
 BUILTIN = {
     "url": r"https?://[A-Za-z0-9.-]{1,253}(?::[0-9]{1,5})?(?:/[A-Za-z0-9._~%!$&'()*+,;=:@/?#-]{0,1024})?",
     "ipv4": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9.])",
     "ether": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{2}:){5}[0-9A-Fa-f]{2}(?![0-9A-Fa-f:])",
-    "rfc822": r"(?m)^(?:From|To|Cc|Subject|Date|Message-ID): [^\r\n]{1,998}",
+    "rfc822": r"(?m)^(?:From|To|Cc|Subject|Date|Message-ID): [^\r\n\u0100]{1,998}",
 }
 
 
@@ -73,5 +73,5 @@ def with_pattern_hits(
             F.lit(name).alias("artifact_class"),
         ),
     )
-    hits = F.filter(hits, lambda h: (h["byte_offset"] >= own_start) & (h["byte_offset"] < own_end))
+    hits = F.filter(hits, lambda h: (h["byte_offset"] >= own_start) & (h["byte_offset"] < own_end) & ~h["artifact"].contains(GAP))
     return materialize(df, **{out: hits}).drop(pieces, matches, lens, starts, *bounds)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 64
-
+GAP = "\u0100"  # stands for an absent byte in Latin-1 text
 
 
 def materialize(df: DataFrame, **cols: Column) -> DataFrame:

@@ -97,13 +97,18 @@ def scan_buffers(
 
     ``known`` is a broadcast set of digests whose containers are dropped with
     their contents, or None. With ``keep_unresolved`` the result also has rows of
-    class ``unresolved`` for containers that need more bytes than the buffer has.
+    class ``unresolved`` for containers that need more bytes than the buffer has. A buffer
+    with a text in the optional column ``error`` gives that text as a row of class ``error``.
     """
     classes = tuple(c for c in ALL_CLASSES if c in classes)
     patterns = resolve(scanners)
     text = F.col("text")
-    df = buffers.select(*key_names, "data_start", "text", "own_start", "own_end", "more_after")
+    error = ["error"] if "error" in buffers.columns else []
+    df = buffers.select(*key_names, "data_start", "text", "own_start", "own_end", "more_after", *error)
     df = _with_top_hits(df, "hits", "email" in classes, patterns)
+    if error:
+        failed = F.array(F.struct("own_start", "error", F.lit("error"))).cast(_HITS_DDL)
+        df = df.withColumn("hits", F.when(F.col("error").isNotNull(), failed).otherwise(F.col("hits")))
     prepared = df.select(
         *key_names,
         "data_start",

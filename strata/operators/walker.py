@@ -34,10 +34,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from ..functions import codecs
+from ..functions.positions import GAP
 from ..schemas import LINEAGE_TYPE
 from ..session import prepare
 
-GAP = "\u0100"
 _GAP_RUNS = re.compile(GAP + "+")
 HEAD = 64
 TAIL = 536
@@ -188,9 +188,8 @@ def make_walker(
                     if res.ran_out and limit == len(buf) and more[r]:
                         out.add(r, kind="unresolved", lineage=[], byte_offset=base + pos, artifact_class=cls)
                         continue
-                    _descend(out, r, res, base + pos, cls, [], known_set, max_depth, budget,
-                             container_classes, emit_layers, emit_empty, layer_piece, emit_payloads)
-                    if out.full():
+                    for _ in _descend(out, r, res, base + pos, cls, [], known_set, max_depth, budget,
+                                      container_classes, emit_layers, emit_empty, layer_piece, emit_payloads):
                         yield out.flush(batch, key_names, arrow_schema, with_hits)
             flushed = out.flush(batch, key_names, arrow_schema, with_hits)
             if flushed is not None:
@@ -201,9 +200,11 @@ def make_walker(
 
 def _descend(out: _Out, r: int, first: codecs.Inflated, first_offset: int, first_cls: str, lineage0: list,
              known_set, max_depth: int, budget: int, classes, emit_layers: bool, emit_empty: bool, layer_piece: int,
-             emit_payloads: bool = False):
+             emit_payloads: bool = False) -> Iterator[None]:
     """Emit one container and everything below it, depth first, with an explicit stack.
 
+    Yields whenever ``out`` is full, so that the caller can flush it.
+
     Children are inflated only when popped, so memory holds the buffers on the
     current path and not all siblings at once.
     """
@@ -226,6 +227,8 @@ def _descend(out: _Out, r: int, first: codecs.Inflated, first_offset: int, first
         out.add(r, kind="container", lineage=lineage, byte_offset=offset, artifact_class=cls,
                 status=res.status, inflated_length=len(res.data) if res.status is None else None, md5=md5,
                 text=payload)
+        if out.full():
+            yield
         if depth >= max_depth or not res.data:
             continue
         inner = lineage + [{"byte_offset": offset, "artifact_class": cls, "md5": label}]
@@ -233,6 +236,8 @@ def _descend(out: _Out, r: int, first: codecs.Inflated, first_offset: int, first
         if emit_layers:
             for ds, text, cs, ce in _layer_pieces(data, layer_piece):
                 out.add(r, kind="layer", lineage=inner, data_start=ds, text=text, own_start=cs, own_end=ce)
+                if out.full():
+                    yield
         children = codecs.signature_positions(data, 0, len(data), classes)
         stack.extend((None, data, pos, ccls, inner) for pos, ccls in reversed(children))
 

@@ -24,15 +24,15 @@ DEFAULT_TAIL = 256 * 1024
 
 
 def _buffers(reads: DataFrame) -> DataFrame:
-    ok = reads.where(F.col("error").isNull())
     end = F.col("data_start") + F.length("content")
-    return ok.select(
+    return reads.select(
         "path",
         "data_start",
         latin1(F.col("content")).alias("text"),
         F.col("chunk_start").alias("own_start"),
         (F.col("chunk_start") + F.col("chunk_length")).alias("own_end"),
         (end < F.col("file_length")).alias("more_after"),
+        "error",
     )
 
 
@@ -46,23 +46,35 @@ def scan_path(
     budget: int = codecs.DEFAULT_BUDGET,
     observation: Observation | None = None,
     scanners=None,
+    files: DataFrame | None = None,
+    fail_on_error: bool = False,
 ) -> DataFrame:
     """Findings of every file under ``root``: path, recursion_prefix, byte_offset, artifact_class, artifact, depth, lineage.
 
-    With ``observation`` the files and bytes actually read are recorded while the
-    scan runs, without a second pass.
+    ``files`` is a manifest from :func:`strata.sources.files.list_files`, perhaps limited; by
+    default every file is scanned. A range that cannot be read gives a row of class
+    ``error`` at its start, or fails the job with ``fail_on_error``. With ``observation`` the
+    planned files and bytes are recorded while the scan runs, without a second pass.
     """
     prepare(spark)
     bk, big = broadcast_known(known)
-    files = fs_src.list_files(spark, root)
+    files = fs_src.list_files(spark, root) if files is None else files
     plan = fs_src.plan_chunks(files, chunk_size)
+
+    def read(ranges: DataFrame, head: int, tail: int, **options) -> DataFrame:
+        reads = fs_src.read_ranges(ranges, root, head, tail, **options)
+        if fail_on_error:
+            failure = F.raise_error(F.concat_ws(": ", "path", "error")).cast("string")
+            reads = reads.withColumn("error", F.when(F.col("error").isNotNull(), failure))
+        return reads
+
     if observation is not None:
         plan = plan.observe(
             observation,
             F.count(F.when(F.col("chunk_start") == 0, 1)).alias("files"),
             F.coalesce(F.sum("chunk_length"), F.lit(0)).alias("bytes"),
         )
-    reads = fs_src.read_ranges(plan, root, fs_src.HEAD, tail, skip_zero=not scanners)
+    reads = read(plan, fs_src.HEAD, tail, skip_zero=not scanners)
     first = scan_buffers(_buffers(reads), ["path"], classes, budget=budget, known=bk, keep_unresolved=True,
                          scanners=scanners).checkpoint()
     found = first.where(F.col("artifact_class") != "unresolved")
@@ -72,7 +84,7 @@ def scan_path(
         long_plan = pending.join(files.withColumnRenamed("length", "file_length"), "path").select(
             "path", "file_length", F.col("byte_offset").alias("chunk_start"), F.lit(1).cast("bigint").alias("chunk_length")
         )
-        long_reads = fs_src.read_ranges(long_plan, root, 0, span)
+        long_reads = read(long_plan, 0, span)
         long_bufs = _buffers(long_reads).withColumn("more_after", F.lit(False))
         found = found.unionByName(scan_buffers(long_bufs, ["path"], classes, budget=budget, known=bk, scanners=scanners))
     if big is not None:

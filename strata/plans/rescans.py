@@ -76,16 +76,18 @@ def resume_stopped_scan_query(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def merge_rescan(standing: DataFrame, rescan: DataFrame) -> DataFrame:
-    """The standing table with every rescanned image's rows replaced by its new rows."""
-    images = rescan.select("image_id").distinct()
-    return standing.join(images, "image_id", "left_anti").unionByName(rescan.select(*standing.columns))
+def write_rescan(rescan: DataFrame, images: DataFrame, table: str) -> None:
+    """Replace the findings of all rescanned ``images`` in ``table``, leaving other images untouched.
 
+    The table is partitioned by ``image_id`` and dynamic partition overwrite swaps exactly the
+    partitions that are written, so applying it twice is the same. Each rescanned image gets
+    a row without an artifact class, which empties the partition of an image without findings.
+    Read the table with :func:`standing_findings`.
+    """
+    rows = rescan.unionByName(images.select("image_id").distinct(), allowMissingColumns=True)
+    rows.write.partitionBy("image_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
 
-def write_rescan(rescan: DataFrame, table: str) -> None:
-    """Replace the rescanned images' partitions of ``table`` atomically, leaving other images untouched.
 
-    The table is partitioned by ``image_id``; dynamic partition overwrite swaps
-    exactly the partitions present in ``rescan``, so applying it twice is the same.
-    """
-    (rescan.write.partitionBy("image_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table))
+def standing_findings(spark: SparkSession, table: str) -> DataFrame:
+    """The findings that ``table`` holds after any number of rescans."""
+    return spark.read.parquet(table).where(F.col("artifact_class").isNotNull())

@@ -16,14 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.positions import materialize
+from ..functions.positions import GAP, materialize
 
-GAP = "\u0100"
 DEFAULT_CHUNK = 1024 * 1024
 HEAD = 64
 # Bytes past the chunk end that a chunk's buffer carries; addresses need 536, and
 # containers that need more are re-read by the caller with a longer buffer.
 DEFAULT_TAIL = 256 * 1024
+# Versions of a block may differ in length. Each is sent to every chunk that a block of
+# this length could touch, so that they compete wherever one of them has bytes.
+VERSION_REACH = 16 * 1024
 
 
 def _choice_key() -> Column:
@@ -101,23 +103,34 @@ def _assemble(grouped: DataFrame, keys: list[str], ws: Column, we: Column, own_l
             lambda x: x["e"] > x["s"],
         ),
     ).drop("blocks")
-    # Where blocks overlap, the earlier block keeps the shared bytes.
+    # Where blocks overlap, the earlier block keeps the shared bytes. Ends rise unless blocks
+    # overlap, so only then is the greatest end so far searched for.
     df = materialize(
         df,
-        cut=F.transform(
-            "spans",
-            lambda x, i: F.struct(
-                F.when(i == 0, x["s"]).otherwise(F.greatest(x["s"], F.element_at(F.col("spans"), i)["e"])).alias("from"),
-                F.when(i == 0, F.lit(0))
-                .otherwise(F.greatest(x["s"] - F.element_at(F.col("spans"), i)["e"], F.lit(0)))
-                .cast("int")
-                .alias("gap"),
-                x["e"].alias("e"),
-                x["o"].alias("o"),
-                x["content"].alias("content"),
+        ends=F.transform("spans", lambda x: x["e"]),
+        overlap=F.exists(
+            F.transform("spans", lambda x, i: (i > 0) & (x["s"] < F.element_at(F.col("spans"), F.greatest(i, F.lit(1)))["e"])),
+            lambda x: x,
+        ),
+    )
+    before = lambda i: F.when(F.col("overlap"), F.array_max(F.slice("ends", F.lit(1), i))).otherwise(F.element_at(F.col("ends"), i))
+    df = materialize(df, reached=F.transform("spans", lambda x, i: F.when(i == 0, x["s"]).otherwise(before(F.greatest(i, F.lit(1))))))
+    df = materialize(
+        df,
+        cut=F.filter(
+            F.transform(
+                "spans",
+                lambda x, i: F.struct(
+                    F.greatest(x["s"], F.col("reached")[i]).alias("from"),
+                    F.greatest(x["s"] - F.col("reached")[i], F.lit(0)).cast("int").alias("gap"),
+                    x["e"].alias("e"),
+                    x["o"].alias("o"),
+                    x["content"].alias("content"),
+                ),
             ),
+            lambda x: x["e"] > x["from"],
         ),
-    ).drop("spans")
+    ).drop("spans", "ends", "overlap", "reached")
     built = df.where(F.size("cut") > 0).select(
         *keys,
         F.element_at("cut", 1)["from"].alias("data_start"),
@@ -129,7 +142,7 @@ def _assemble(grouped: DataFrame, keys: list[str], ws: Column, we: Column, own_l
                     F.substring(
                         F.decode(x["content"], "ISO-8859-1"),
                         (x["from"] - x["o"] + 1).cast("int"),
-                        F.greatest(x["e"] - x["from"], F.lit(0)).cast("int"),
+                        (x["e"] - x["from"]).cast("int"),
                     ),
                 ),
             ),
@@ -162,10 +175,10 @@ def image_buffers(
     ``chunks`` (``image_id``, ``chunk_start``) only those chunks are built.
     """
     c = chunk_size
-    length = F.length("content").cast("bigint")
+    length = F.greatest(F.length("content"), F.lit(VERSION_REACH)).cast("bigint")
     lo = F.greatest(F.lit(0).cast("bigint"), F.floor((F.col("block_offset") - tail) / c))
     hi = F.floor((F.col("block_offset") + length + (head - 1)) / c)
-    rows = blocks.where(F.col("content").isNotNull() & (length > 0)).select(
+    rows = blocks.where(F.col("content").isNotNull()).select(
         "image_id", F.explode(F.sequence(lo, hi)).alias("chunk"), _block_struct()
     )
     if chunks is not None:
@@ -198,12 +211,11 @@ def container_buffers(blocks: DataFrame, containers: DataFrame, span: int, chunk
         F.col("byte_offset").alias("p"),
         F.explode(F.sequence(F.floor(F.col("byte_offset") / c), F.floor((F.col("byte_offset") + span - 1) / c))).alias("chunk"),
     )
-    length = F.length("content").cast("bigint")
-    readable = blocks.where(F.col("content").isNotNull() & (length > 0)).select(
-        "image_id", F.floor(F.col("block_offset") / c).alias("chunk"), _block_struct()
-    )
+    end = F.col("block_offset") + F.greatest(F.length("content"), F.lit(VERSION_REACH))
+    touched = F.sequence(F.floor(F.col("block_offset") / c), F.floor((end - 1) / c))
+    readable = blocks.where(F.col("content").isNotNull()).select("image_id", F.explode(touched).alias("chunk"), _block_struct())
     joined = wanted.join(readable, ["image_id", "chunk"]).where(
-        (F.col("b.o") + F.length("b.k.content") > F.col("p")) & (F.col("b.o") < F.col("p") + span)
+        (F.col("b.o") + F.greatest(F.length("b.k.content"), F.lit(VERSION_REACH)) > F.col("p")) & (F.col("b.o") < F.col("p") + span)
     )
     grouped = joined.groupBy("image_id", "p").agg(F.array_sort(F.collect_list("b")).alias("all"))
     out = _assemble(

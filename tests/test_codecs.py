@@ -1,3 +1,5 @@
+import io
+import zipfile
 import zlib
 
 from model import gzip_bytes, zip_entry
@@ -63,3 +65,33 @@ def test_signatures_overlap_and_offset_zero():
 def test_level0_exposes_text():
     stored = gzip_bytes(T, level=0)
     assert T in stored and zlib.decompress(stored, 31) == T
+
+
+class _Pipe(io.RawIOBase):
+    """A target that cannot seek, so that sizes follow the data."""
+
+    def __init__(self):
+        self.data = b""
+
+    def writable(self):
+        return True
+
+    def write(self, data):
+        self.data += bytes(data)
+        return len(data)
+
+
+def test_zip64_entries():
+    seekable, pipe = io.BytesIO(), _Pipe()
+    for target in (seekable, pipe):
+        for method in (zipfile.ZIP_DEFLATED, zipfile.ZIP_STORED)[: 2 if target is seekable else 1]:
+            start = len(seekable.getvalue() if target is seekable else pipe.data)
+            with zipfile.ZipFile(target, "a" if target is seekable and start else "w", method) as z:
+                with z.open(f"entry{method}", "w", force_zip64=True) as f:
+                    f.write(T)
+    for data in (seekable.getvalue(), pipe.data):
+        places = [p for p, _ in codecs.signature_positions(data, 0, len(data), ("zip",))]
+        assert places
+        for place in places:
+            found = codecs.inflate(data, place, "zip")
+            assert found.status is None and found.md5 == H

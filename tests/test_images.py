@@ -1,4 +1,6 @@
+import datetime
 import os
+import random
 
 import duckdb
 import pytest
@@ -97,3 +99,45 @@ def test_quarantine_reasons_are_valid(spark, data_dir, sf):
     media = spark.read.parquet(os.path.join(data_dir, sf, "media_images.parquet"))
     reasons = {r.reason for r in P.quarantine_blocks(blocks, media).collect()}
     assert reasons <= {"orphan", "unreadable", "empty", "misaligned", "oversize", "conflict"}
+
+
+def test_buffers_match_plain_bytes_for_overlaps_versions_and_gaps(spark):
+    """Random blocks that overlap, repeat with other lengths, are empty or missing."""
+    rng = random.Random(5)
+    rows = []
+    for image in range(12):
+        at = 0
+        while at < 30_000:
+            size = rng.choice([0, 1, 700, 3000, 4096, 9000])
+            for version in range(rng.choice([1, 1, 2, 3])):
+                length = size if rng.random() < 0.5 else rng.randrange(size + 1)
+                received = datetime.datetime(2026, 1, 1 + rng.randrange(20), tzinfo=datetime.timezone.utc)
+                rows.append((image, at, rng.randbytes(length), None, received, received))
+            at += rng.choice([size, size, size // 2, size + 50]) + 1
+    schema = "image_id long, block_offset long, content binary, read_error string, captured_at timestamp, received_at timestamp"
+    blocks = spark.createDataFrame(rows, schema).repartition(3)
+
+    best = {}
+    for image, at, content, _, _, received in rows:
+        rank = (-received.timestamp(), content)
+        best[image, at] = min(best.get((image, at), rank), rank)
+    present = {}
+    for (image, at), (_, content) in sorted(best.items()):
+        for i, byte in enumerate(content):
+            present.setdefault((image, at + i), byte)
+
+    for chunk in (4096, 10_000, 1 << 20):
+        seen = {}
+        for r in img.image_buffers(blocks, chunk, tail=600).collect():
+            for i, letter in enumerate(r.text):
+                if r.own_start <= r.data_start + i < r.own_end and letter != img.GAP:
+                    seen[r.image_id, r.data_start + i] = ord(letter)
+        assert seen == present
+
+    starts = [(image, at + len(c) - 1) for (image, at), (_, c) in best.items() if c and present[image, at + len(c) - 1] == c[-1]]
+    wanted = spark.createDataFrame(starts[::7], "image_id long, byte_offset long")
+    found = img.container_buffers(blocks, wanted, span=5000, chunk_size=4096).collect()
+    assert len(found) == len(starts[::7])
+    for r in found:
+        expected = [present.get((r.image_id, r.own_start + i), 256) for i in range(len(r.text))]
+        assert r.data_start == r.own_start and [ord(x) for x in r.text] == expected
