@@ -21,7 +21,9 @@ from ..session import prepare, scratch_path
 
 END = b"\r\n\r\n"
 LEAST_SHARED_BYTES = 100
-FILE_BYTES = 64 * 1024 * 1024
+FILE_BYTES = 32 * 1024 * 1024
+_BATCH_BYTES = 8 * 1024 * 1024
+_PIECE = 16 * 1024
 _START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 _SCHEMA = "file string, offset long, length long, problem string, headers map<string,string>, payload binary"
 
@@ -50,19 +52,24 @@ def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
 
 def _member(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     """As ``_record``, for a record in a gzip member of its own."""
-    inflate = zlib.decompressobj(31)
+    inflate, texts, end = zlib.decompressobj(31), [], at
     try:
-        text = inflate.decompress(memoryview(data)[at:])
+        while not inflate.eof and end < len(data):
+            texts.append(inflate.decompress(data[end : end + _PIECE]))
+            end = min(end + _PIECE, len(data))
     except zlib.error as error:
         raise ValueError(f"gzip: {error}") from error
     if not inflate.eof:
         raise ValueError("gzip member without end")
-    headers, payload, _ = _record(text, 0)
-    return headers, payload, len(data) - len(inflate.unused_data)
+    headers, payload, _ = _record(b"".join(texts), 0)
+    return headers, payload, end - len(inflate.unused_data)
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str] | None, bytes | None]]:
-    """(offset, length, problem, headers, payload) of each record and of each gap between records."""
+    """(offset, length, problem, headers, payload) of each record and of each gap between records.
+
+    Line ends alone between records are no gap.
+    """
     at = gap = 0
     problem = None
     while at < len(data):
@@ -73,16 +80,16 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str]
             found = _START.search(data, at + 1)
             at = found.start() if found else len(data)
             continue
-        if gap < at:
+        if data[gap:at].strip(b"\r\n"):
             yield gap, at - gap, problem, None, None
         yield at, end - at, None, headers, payload
         at, gap, problem = end, end, None
-    if gap < len(data):
+    if data[gap:].strip(b"\r\n"):
         yield gap, len(data) - gap, problem, None, None
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """One record for each row of ``page_id``, ``url`` and ``html`` under a new folder ``path``.
+    """One record for each row of ``page_id``, ``url`` and ``html`` under a new folder ``path``, each a gzip member.
 
     Of equal payloads from ``LEAST_SHARED_BYTES`` on, that with the least id is a response and
     the others are revisits without content. A null html is an empty payload.
@@ -103,11 +110,25 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.when(again, F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("first"), F.lit(">"))),
         F.concat(F.lit("Content-Length: "), F.when(again, 0).otherwise(F.col("bytes"))),
     ]
-    record = F.concat(F.concat_ws("\r\n", *lines), F.lit(END.decode()), F.when(again, "").otherwise(F.col("html")))
-    mean = light.agg(F.avg("bytes")).first()[0] or 0
-    each = max(1, int(FILE_BYTES / (mean + 400)))
-    # The text writer puts the record end after each row.
-    rows.select(record.alias("value")).write.option("lineSep", END.decode()).option("maxRecordsPerFile", each).text(path)
+    record = F.concat(F.concat_ws("\r\n", *lines), F.lit(END.decode()), F.when(again, "").otherwise(F.col("html")), F.lit(END.decode()))
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, held = [], 0
+        for batch in batches:
+            for value in batch["record"]:
+                packer = zlib.compressobj(wbits=31)
+                members.append(packer.compress(value.as_buffer()) + packer.flush())
+                held += len(members[-1])
+                if held >= FILE_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array([b"".join(members)])], ["file"])
+                    members, held = [], 0
+        if members:
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(members)])], ["file"])
+
+    prepare(pages.sparkSession)
+    files = rows.select(record.cast("binary").alias("record")).mapInArrow(compress, "file binary")
+    # A text row is written as its bytes and a line end, so one row to a file gives binary files on any file system.
+    files.select(F.col("file").cast("string").alias("value")).write.option("maxRecordsPerFile", 1).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -125,8 +146,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 rows, held = [], 0
                 for offset, length, problem, headers, payload in salvage(content.as_py()):
                     rows.append((file, offset, length, problem, list(headers.items()) if headers else None, payload))
-                    held += length
-                    if held >= FILE_BYTES // 8:
+                    held += len(payload or b"") + 400
+                    if held >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
                         rows, held = [], 0
                 if rows:
