@@ -4,8 +4,9 @@ A document's tokens are cut into pieces of one sequence each and a shorter last
 Last pieces are counted by length class. A linear program chooses how often to use each
 pattern of classes that fits a sequence; its columns are generated when needed by a
 knapsack over the current prices. Rounded down, the patterns take most pieces, and the few
-left over are packed first-fit. Pieces are ranked in their class, and each pattern takes a
-run of ranks, so the assignment is arithmetic on ranks and no pieces are collected.
+left over are packed first-fit. Pieces are ranked in their class, and all patterns are used
+up evenly along the ranks, so pieces that share a sequence come from about the same part of
+the corpus. The assignment is arithmetic on ranks and no pieces are collected.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ CLASS_TOKENS = 8
 END_ID = 1
 _GAP = 0.0005
 _MAX_COLUMNS = 1000
+_TICKS = 1 << 32
 
 
 def best_pattern(prices: np.ndarray, room: int) -> np.ndarray:
@@ -121,6 +123,27 @@ def sequence_patterns(demand: np.ndarray, room: int) -> list[tuple[int, np.ndarr
     return plan
 
 
+def spread_copies(ranks: np.ndarray, copies: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(pattern, copy of it) that takes each of a class's pieces, given by rank.
+
+    Pattern p has ``copies[p]`` copies that take ``counts[p]`` pieces each. The copies of
+    each pattern are spread evenly over ``_TICKS`` ticks and take pieces in that order.
+    """
+
+    def made(ticks: np.ndarray) -> np.ndarray:
+        return (copies * ticks[:, None] + _TICKS // 2) // _TICKS
+
+    low, high = np.zeros(len(ranks), "int64"), np.full(len(ranks), _TICKS)
+    while (high - low > 1).any():
+        middle = (low + high) // 2
+        past = (made(middle) * counts).sum(axis=1) > ranks
+        low, high = np.where(past, low, middle), np.where(past, middle, high)
+    before = made(low)
+    taken = ((made(high) - before) * counts).cumsum(axis=1)
+    pattern = (taken > (ranks - (before * counts).sum(axis=1))[:, None]).argmax(axis=1)
+    return pattern, before[np.arange(len(ranks)), pattern]
+
+
 def token_pieces(docs: DataFrame, order: Column | None = None, capacity: int = CAPACITY, vocabulary_path: str | None = None) -> DataFrame:
     """Token ids and an end id of each ``text``, cut into pieces of at most ``capacity``.
 
@@ -152,7 +175,9 @@ def token_pieces(docs: DataFrame, order: Column | None = None, capacity: int = C
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with ``order``, ``start`` and ``length``.
 
-    Pieces of a length class go to sequences by ``order`` and ``start``. ``pieces`` is read several times and should be a stored table. Classes are
+    Pieces of a length class go to sequences by ``order`` and ``start``, and sequences are
+    numbered by their first piece in that order, so reading them by number keeps the order
+    of the corpus. ``pieces`` is read several times and should be a stored table. Classes are
     ``CLASS_TOKENS`` wide, so the driver holds a histogram of a few hundred counts and as
     many patterns, whatever the number of pieces. A piece of full length is a sequence.
     """
@@ -165,14 +190,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             demand[c - 1] = n
         else:
             alone = n
-    runs = {0: [(0, 1, 0)]}  # by class: first rank, pieces in a sequence, first sequence
-    taken, first = np.zeros(room, int), alone
+    uses, first = {0: [(alone, 1, 0)]}, alone  # by class: copies of a pattern, pieces in each, first sequence
     for copies, counts in sequence_patterns(demand, room):
         for c in np.flatnonzero(counts):
-            runs.setdefault(int(c) + 1, []).append((int(taken[c]), int(counts[c]), first))
-            taken[c] += copies * counts[c]
+            uses.setdefault(int(c) + 1, []).append((copies, int(counts[c]), first))
         first += copies
-    table = {c: np.array(r) for c, r in runs.items()}
+    table = {c: np.array(u, "int64").T for c, u in uses.items()}
 
     @F.pandas_udf("long")
     def sequence(classes: pd.Series, ranks: pd.Series) -> pd.Series:
@@ -180,14 +203,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         found = np.zeros(len(rank), "int64")
         for c in np.unique(kinds):
             own = kinds == c
-            run = table[c][np.searchsorted(table[c][:, 0], rank[own], side="right") - 1]
-            found[own] = run[:, 2] + (rank[own] - run[:, 0]) // run[:, 1]
+            copies, counts, firsts = table[c]
+            pattern, copy = spread_copies(rank[own], copies, counts)
+            found[own] = firsts[pattern] + copy
         return pd.Series(found)
 
     ranked = running_total(classed, ["_class"], "order", F.lit(1), "_rank", ties=("start",))
-    placed = saved(ranked.withColumn("sequence_id", sequence("_class", "_rank")), "placed")
-    before = Window.partitionBy("sequence_id").orderBy(F.desc("_class"), "_rank").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long")).drop("_class", "_rank")
+    placed = saved(ranked.withColumn("_sequence", sequence("_class", "_rank")), "placed")
+    firsts = placed.groupBy("_sequence").agg(F.min(F.struct("order", "start")).alias("first")).select("_sequence", "first.*")
+    numbers = running_total(saved(firsts, "sequences"), [], "order", F.lit(1), "sequence_id", ties=("start", "_sequence"))
+    before = Window.partitionBy("_sequence").orderBy(F.desc("_class"), "_rank").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long")
+    numbered = placed.join(numbers.select("_sequence", "sequence_id"), "_sequence")
+    return numbered.withColumn("offset", offset).drop("_class", "_rank", "_sequence")
 
 
 def packed_documents(docs: DataFrame, order: Column | None = None) -> DataFrame:

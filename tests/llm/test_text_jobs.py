@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm import languages, mixing, near_copies, packing, token_files, toxicity
-from strata.session import scratch_path
+from strata.session import saved, scratch_path
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +104,16 @@ def test_sequence_patterns_meet_demand(seed):
     assert sum(n for n, _ in plan) <= 1.01 * max(map(bound, range(1, 33))) + 20
 
 
+def test_sequences_keep_the_stored_order(spark):
+    lengths = [2048, 700, 1300, 90, 2048, 400, 1900, 610]
+    rows = [(i, 0, lengths[i * 5 % 8]) for i in range(1600)]
+    packed = packing.pack_pieces(saved(spark.createDataFrame(rows, "order long, start long, length long"), "pieces")).toPandas()
+    assert packed.groupby("sequence_id")["length"].sum().max() <= 2048 and len(packed) == len(rows)
+    sequences = packed.groupby("sequence_id")["order"].agg(["min", "max"])
+    assert list(sequences.index) == list(range(len(sequences))) and sequences["min"].is_monotonic_increasing
+    assert (sequences["max"] - sequences["min"]).quantile(0.95) < 50
+
+
 def test_token_files_round_trip(spark, words):
     texts = [" ".join(words(50)), None, "", "a b", " ".join(words(9_000))]
     path = scratch_path(spark, "tokens")
