@@ -132,13 +132,28 @@ def test_any_token_is_addressable():
     assert [file.token(i) for i in range(0, 3_000, 37)] == ids[::37].tolist()
 
 
-def test_schedule_stays_within_a_block():
-    shares = mixing.period_shares({"a": 5, "b": 2.5, "c": 1, "d": 0.0001})
-    done = dict.fromkeys(shares, 0)
-    for slot, (source, _) in enumerate(mixing.period_schedule(shares), 1):
+@pytest.mark.parametrize("weights", [[5, 2.5, 1, 0.0001], [3_000, 1_000, *[1] * 3_000], [1 / (i + 1) for i in range(2_000)]])
+def test_schedule_stays_within_a_block(weights):
+    slots = 20_000
+    target, done = np.array(weights) / sum(weights), np.zeros(len(weights), int)
+    schedule = mixing.block_schedule(weights, [slots] * len(weights))
+    for slot, (source, block) in zip(range(1, slots + 1), schedule):
+        assert block == done[source]
         done[source] += 1
-        assert all(abs(done[s] - slot * n / mixing.PERIOD) < 1 for s, n in shares.items())
-    assert done == shares
+        assert (abs(done - slot * target) < 1).all()
+
+
+def test_schedule_ends_with_every_block():
+    blocks = [3, 0, 500, 40, 1]
+    got = list(mixing.block_schedule([8, 1, 1, 0, 1e-9], blocks))
+    assert sorted(got) == [(s, i) for s, n in enumerate(blocks) for i in range(n)]
+
+
+def test_small_sources_follow_their_weights(spark):
+    sources = ["big"] * 3_000 + ["small"] * 2 + ["tiny"]
+    docs = table(spark, ["x" * mixing.BLOCK_CHARS] * len(sources), source=lambda i: sources[i])
+    got = mixing.mix_sources(docs, {"big": 1.0, "small": 1.0, "tiny": 1.0}).where("slot < 6").groupBy("stream").count()
+    assert dict(got.collect()) == {"big": 3, "small": 2, "tiny": 1}
 
 
 def test_mixing_keeps_every_document(spark):
