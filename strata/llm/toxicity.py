@@ -38,11 +38,11 @@ _SWAP, _REPEAT, _KEEP = -1.0, -0.5, -6.0  # log-probabilities of the channel
 
 _WORD = re.compile(r"[^\W\d_]+")
 _APART = re.compile(r"(?<!\w)[^\W_](?:[ .\-_*][^\W_]){3,}(?!\w)")  # letters set apart
-_LOOKALIKE = re.compile(r"[0134578@$!|+€]\W*\w*[^\W\d_]")  # before a letter of the same word
+_LOOKALIKE = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
 _KEPT_WORDS = 1_000_000
 _NONE: frozenset[str] = frozenset()
-_LONGEST = 40  # characters of a disguised word; longer runs are keys and digests
+_SEPARATORS = " .-_*"
 
 
 def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -70,28 +70,61 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 
 def restore(noisy: str, model: np.ndarray) -> str:
-    """The likeliest plain word or words behind a disguised one (lower case)."""
-    best = {" ": (0.0, "")}  # by last letter
+    """The likeliest plain letters behind a disguised text (lower case), with a blank for each separator.
+
+    A separator may stand inside a word or between two, which the letters alone can't tell.
+    """
+    done: list[str] = []
+    best: dict[str, tuple[float, tuple | None]] = {" ": (0.0, None)}  # by last letter; texts as (text before, character)
     for char in noisy:
         options = [(char, 0.0 if char.isalpha() else _KEEP)] + [(c, _SWAP) for c in LOOKALIKES.get(char, "")]
-        step: dict[str, tuple[float, str]] = {}
+        step: dict[str, tuple[float, tuple | None]] = {}
 
-        def reach(last: str, score: float, text: str) -> None:
+        def reach(last: str, score: float, text: tuple | None) -> None:
             if last not in step or step[last][0] < score:
                 step[last] = (score, text)
 
         for last, (score, text) in best.items():
             before = ord(last) if ord(last) < _ALPHABET and last.isalpha() else _END
+            if char in _SEPARATORS:
+                reach(last, score + _REPEAT, (text, " "))
+                continue
             if char == last:
                 reach(last, score + _REPEAT, text)
-            if char in " .-_*":
-                reach(last, score + _REPEAT, text)
-                continue
             for plain, cost in options:
                 code = ord(plain) if ord(plain) < _ALPHABET and plain.isalpha() else _END
-                reach(plain, score + cost + float(model[before, code]), text + plain)
+                reach(plain, score + cost + float(model[before, code]), (text, plain))
         best = step
-    return max((score + float(model[ord(c) if c.isalpha() and ord(c) < _ALPHABET else _END, _END]), text) for c, (score, text) in best.items())[1]
+        if len(best) == 1:  # all likely texts agree up to here
+            [(last, (score, text))] = best.items()
+            done += _characters(text)
+            best = {last: (score, None)}
+    ends = [(score + float(model[ord(c) if c.isalpha() and ord(c) < _ALPHABET else _END, _END]), c) for c, (score, _) in best.items()]
+    return "".join(done + _characters(best[max(ends)[1]][1]))
+
+
+def _characters(text: tuple | None) -> list[str]:
+    found = []
+    while text is not None:
+        text, char = text
+        found.append(char)
+    return found[::-1]
+
+
+def _stems(word: str) -> set[str]:
+    return {word + "$"} | {word[:n] for n in STEM_LETTERS if len(word) >= n}
+
+
+def _inner_stems(restored: str) -> set[str]:
+    """Stems of the words that may start after each blank of a restored text."""
+    parts, at, found = restored.split(" "), 0, set()
+    joined, longest = "".join(parts), max(STEM_LETTERS)
+    for part in parts[:-1]:
+        at += len(part)
+        word = _WORD.match(joined[at : at + longest + 1])
+        if word:
+            found |= _stems(word[0]) if len(word[0]) <= longest else {word[0][:n] for n in STEM_LETTERS}
+    return found
 
 
 class Stems(dict):
@@ -103,10 +136,12 @@ class Stems(dict):
 
     def _find(self, token: str) -> frozenset[str]:
         words = _WORD.findall(token)
-        disguised = _TRIPLE.search(token) or (not token.isalpha() and _LOOKALIKE.search(token)) or " " in token
-        if disguised and len(token) <= _LONGEST:
-            words += _WORD.findall(restore(token, self.model))
-        stems = {w + "$" for w in words} | {w[:n] for w in words for n in STEM_LETTERS if len(w) >= n}
+        inner: set[str] = set()
+        if _TRIPLE.search(token) or (words and _LOOKALIKE.search(token)) or " " in token:
+            restored = restore(token, self.model)
+            words += _WORD.findall(restored.replace(" ", ""))
+            inner = _inner_stems(restored) if self.known else inner  # too many chance stems to learn from
+        stems = inner.union(*map(_stems, words))
         return frozenset(stems if self.known is None else stems & self.known)
 
     def __missing__(self, token: str) -> frozenset[str]:

@@ -75,6 +75,16 @@ def test_toxicity_sees_through_disguise(spark, words):
     assert [got[i] for i in range(900, 905)] == [1, 1, 1, 0, 0]
 
 
+def test_disguises_of_any_length_and_spacing_are_read():
+    # Insults made up for the test.
+    model = np.full((592, 592), -3.0, "float32")
+    stems = toxicity.Stems(model, frozenset({"stupid", "idiot"}))
+    spaced = " ".join("whatasurprisingly" + "verylongsentenceforyou" + "idiot")
+    texts = ["such a s t u p i d man", spaced, "id107", "x" * 60 + "-1d10t", "5tup1d!", "a b c d e", "my friend!"]
+    assert [sorted(stems.of_text(t)) for t in texts] == [["stupid"], ["idiot"], ["idiot"], ["idiot"], ["stupid"], [], []]
+    assert toxicity.restore("9" * 5_000 + "a", model).endswith("a")
+
+
 def test_packing_covers_every_token_once(spark, words):
     texts = [None, "", "Short.", "It's ODD: é, ß, 日本 x y"] + [" ".join(words(n)) for n in (3, 40, 300, 300, 300, 700, 900, 5_000)]
     pieces = packing.packed_documents(table(spark, texts)).toPandas().sort_values(["doc_id", "start"])
