@@ -50,40 +50,62 @@ def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     return headers, payload, end + len(END)
 
 
-def _member(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
-    """As ``_record``, for a record in a gzip member of its own."""
+def _inflated(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """Text of the gzip member at ``at``, where it ends, and what is wrong with it; of a damaged one, all before the damage."""
     inflate, texts, end = zlib.decompressobj(31), [], at
-    try:
-        while not inflate.eof and end < len(data):
-            texts.append(inflate.decompress(data[end : end + _PIECE]))
-            end = min(end + _PIECE, len(data))
-    except zlib.error as error:
-        raise ValueError(f"gzip: {error}") from error
-    if not inflate.eof:
-        raise ValueError("gzip member without end")
-    headers, payload, _ = _record(b"".join(texts), 0)
-    return headers, payload, end - len(inflate.unused_data)
+    while not inflate.eof and end < len(data):
+        before, piece = inflate.copy(), data[end : end + _PIECE]
+        try:
+            texts.append(inflate.decompress(piece))
+        except zlib.error as error:
+            try:
+                for end in range(end, end + len(piece)):
+                    texts.append(before.decompress(data[end : end + 1]))
+            except zlib.error:
+                pass
+            return b"".join(texts), end, f"gzip: {error}"
+        end += len(piece)
+    return b"".join(texts), end - len(inflate.unused_data), None if inflate.eof else "gzip member without end"
+
+
+def _verified(headers: dict[str, str] | None) -> bool:
+    """Whether a record that was read has a payload digest that was compared."""
+    return headers is not None and headers.get("warc-type") != "revisit" and headers.get("warc-payload-digest", "").startswith("sha256:")
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str] | None, bytes | None]]:
     """(offset, length, problem, headers, payload) of each record and of each gap between records.
 
-    Line ends alone between records are no gap.
+    Line ends alone between records are no gap. A gzip member may hold any number of
+    records; they and the gaps between them have the member's offset and length. Of a
+    damaged member only records with a payload digest count, and the rest is a gap.
     """
     at = gap = 0
     problem = None
     while at < len(data):
+        broken = None
         try:
-            headers, payload, end = (_member if data[at : at + 1] == b"\x1f" else _record)(data, at)
+            if data[at : at + 1] == b"\x1f":
+                text, end, broken = _inflated(data, at)
+                found = salvage(text)
+                if broken:
+                    found = [f for f in found if _verified(f[3])]
+                    if not found:
+                        raise ValueError(broken)
+                    found.append((0, 0, broken, None, None))
+            else:
+                headers, payload, end = _record(data, at)
+                found = [(0, 0, None, headers, payload)]
         except ValueError as error:
             problem = problem or str(error)
-            found = _START.search(data, at + 1)
-            at = found.start() if found else len(data)
+            start = _START.search(data, at + 1)
+            at = start.start() if start else len(data)
             continue
         if data[gap:at].strip(b"\r\n"):
             yield gap, at - gap, problem, None, None
-        yield at, end - at, None, headers, payload
-        at, gap, problem = end, end, None
+        for _, _, why, headers, payload in found:
+            yield at, end - at, why, headers, payload
+        at, gap, problem = end, end, broken
     if data[gap:].strip(b"\r\n"):
         yield gap, len(data) - gap, problem, None, None
 

@@ -1,6 +1,7 @@
 """Archives, fingerprints, chats and vectors against plain models on small inputs."""
 
 import gzip
+from hashlib import sha256
 
 import numpy as np
 
@@ -32,6 +33,19 @@ def test_salvage_after_damage():
     assert sum(f[1] for f in found) == len(data)
 
 
+def test_every_record_of_a_gzip_member_is_read():
+    def record(text):
+        return b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Payload-Digest: sha256:%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (sha256(text).hexdigest().encode(), len(text), text)
+
+    texts = [np.random.default_rng(i).bytes(9_000) for i in range(6)]
+    whole = gzip.compress(b"".join(map(record, texts)))
+    assert [f[4] for f in warc.salvage(whole + whole)] == texts + texts
+    torn = gzip.compress(record(texts[0]) + record(texts[1])[:-99] + record(texts[2]))  # deliberately cut short for the test
+    assert [(f[4], f[2] is None) for f in warc.salvage(torn)] == [(texts[0], True), (None, False), (texts[2], True)]
+    ended = list(warc.salvage(whole[:30_000]))  # deliberately cut short for the test
+    assert [f[4] for f in ended] == [*texts[:3], None] and ended[-1][2] == "gzip member without end"
+
+
 def test_fingerprints_locate_edits():
     old = "One, two. Three!\nFour; five.\n\nSix. Seven."
     mark = merkle.fingerprint(old)
