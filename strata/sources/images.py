@@ -23,9 +23,6 @@ HEAD = 64
 # Bytes past the chunk end that a chunk's buffer carries; addresses need 536, and
 # containers that need more are re-read by the caller with a longer buffer.
 DEFAULT_TAIL = 256 * 1024
-# Versions of a block may differ in length. Each is sent to every chunk that a block of
-# this length could touch, so that they compete wherever one of them has bytes.
-VERSION_REACH = 16 * 1024
 
 
 def _choice_key() -> Column:
@@ -160,6 +157,19 @@ def _block_struct() -> Column:
     return F.struct(F.col("block_offset").alias("o"), _choice_key().alias("k")).alias("b")
 
 
+def _with_reach(blocks: DataFrame) -> DataFrame:
+    """Readable blocks with ``reach``, the length of the longest version of each.
+
+    Every version is sent wherever the longest has bytes, so that they compete there too.
+    Only lengths are grouped, and only offsets whose versions differ in length are joined.
+    """
+    readable, length = blocks.where(F.col("content").isNotNull()), F.length("content").cast("bigint")
+    offsets = readable.groupBy("image_id", "block_offset").agg(F.max(length).alias("_longest"), F.min(length).alias("_shortest"))
+    uneven = offsets.where("_longest > _shortest").drop("_shortest")
+    joined = readable.join(F.broadcast(uneven), ["image_id", "block_offset"], "left")
+    return joined.withColumn("reach", F.coalesce("_longest", length)).drop("_longest")
+
+
 def image_buffers(
     blocks: DataFrame,
     chunk_size: int = DEFAULT_CHUNK,
@@ -175,12 +185,9 @@ def image_buffers(
     ``chunks`` (``image_id``, ``chunk_start``) only those chunks are built.
     """
     c = chunk_size
-    length = F.greatest(F.length("content"), F.lit(VERSION_REACH)).cast("bigint")
     lo = F.greatest(F.lit(0).cast("bigint"), F.floor((F.col("block_offset") - tail) / c))
-    hi = F.floor((F.col("block_offset") + length + (head - 1)) / c)
-    rows = blocks.where(F.col("content").isNotNull()).select(
-        "image_id", F.explode(F.sequence(lo, hi)).alias("chunk"), _block_struct()
-    )
+    hi = F.floor((F.col("block_offset") + F.col("reach") + (head - 1)) / c)
+    rows = _with_reach(blocks).select("image_id", F.explode(F.sequence(lo, hi)).alias("chunk"), _block_struct())
     if chunks is not None:
         wanted = chunks.select("image_id", (F.col("chunk_start") / c).cast("bigint").alias("chunk")).distinct()
         rows = rows.join(wanted, ["image_id", "chunk"], "left_semi")
@@ -211,11 +218,11 @@ def container_buffers(blocks: DataFrame, containers: DataFrame, span: int, chunk
         F.col("byte_offset").alias("p"),
         F.explode(F.sequence(F.floor(F.col("byte_offset") / c), F.floor((F.col("byte_offset") + span - 1) / c))).alias("chunk"),
     )
-    end = F.col("block_offset") + F.greatest(F.length("content"), F.lit(VERSION_REACH))
+    end = F.col("block_offset") + F.greatest("reach", F.lit(1))
     touched = F.sequence(F.floor(F.col("block_offset") / c), F.floor((end - 1) / c))
-    readable = blocks.where(F.col("content").isNotNull()).select("image_id", F.explode(touched).alias("chunk"), _block_struct())
+    readable = _with_reach(blocks).select("image_id", F.explode(touched).alias("chunk"), _block_struct(), "reach")
     joined = wanted.join(readable, ["image_id", "chunk"]).where(
-        (F.col("b.o") + F.greatest(F.length("b.k.content"), F.lit(VERSION_REACH)) > F.col("p")) & (F.col("b.o") < F.col("p") + span)
+        (F.col("b.o") + F.col("reach") > F.col("p")) & (F.col("b.o") < F.col("p") + span)
     )
     grouped = joined.groupBy("image_id", "p").agg(F.array_sort(F.collect_list("b")).alias("all"))
     out = _assemble(

@@ -141,3 +141,13 @@ def test_buffers_match_plain_bytes_for_overlaps_versions_and_gaps(spark):
     for r in found:
         expected = [present.get((r.image_id, r.own_start + i), 256) for i in range(len(r.text))]
         assert r.data_start == r.own_start and [ord(x) for x in r.text] == expected
+
+
+def test_a_short_version_replaces_a_long_one_in_every_chunk(spark):
+    day = datetime.datetime(2024, 1, 1)
+    rows = [("a", 60_000, b"x" * 60_000, None, day, day), ("a", 60_000, b"y" * 100, None, day, day + datetime.timedelta(1))]
+    blocks = spark.createDataFrame(rows, "image_id string, block_offset long, content binary, read_error string, captured_at timestamp, received_at timestamp")
+    got = img.image_buffers(blocks, chunk_size=100_000, tail=536).select("chunk_start", "text").collect()
+    assert [tuple(r) for r in got] == [(0, "y" * 100)]
+    inside = spark.createDataFrame([("a", 110_000)], "image_id string, byte_offset long")
+    assert img.container_buffers(blocks, inside, 50, chunk_size=100_000).count() == 0
