@@ -30,7 +30,7 @@ BLANK = "▁"
 KEPT_WORDS = 400_000
 PORTION_BYTES = 4_000_000
 
-_WORD = re.compile(f"{BLANK}+[^{BLANK}]*")
+_WORD = re.compile(" +[^ ]*")
 _NONE = np.iinfo("int64").max
 _CODES = 0x110000
 
@@ -41,6 +41,38 @@ def _equal_runs(flags: np.ndarray) -> np.ndarray:
     return at - np.maximum.accumulate(np.where(flags, -1, at)) - 1
 
 
+class Table:
+    """Rows of integers found by their keys, many at once."""
+
+    def __init__(self, keys: list[int], rows: list[tuple[int, ...]], missing: tuple[int, ...]):
+        self.bits = max(4, (8 * len(keys)).bit_length())
+        self.keys = np.full(1 << self.bits, -1)
+        self.columns = [np.full(1 << self.bits, m) for m in missing]
+        rest, values, slots = np.array(keys, "int64"), np.array(rows, "int64").reshape(len(keys), -1), self._slots(np.array(keys, "int64"))
+        while len(rest):
+            free = np.flatnonzero(self.keys[slots] < 0)
+            won = free[np.unique(slots[free], return_index=True)[1]]
+            self.keys[slots[won]] = rest[won]
+            for column, found in zip(self.columns, values[won].T):
+                column[slots[won]] = found
+            rest, values, slots = (np.delete(x, won, 0) for x in (rest, values, slots))
+            slots = (slots + 1) % len(self.keys)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view("uint64") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).view("int64")
+
+    def find(self, keys: np.ndarray) -> list[np.ndarray]:
+        """The columns' values for each key."""
+        slots = self._slots(keys)
+        found = self.keys[slots]
+        again = np.flatnonzero((found != keys) & (found >= 0))
+        while len(again):
+            slots[again] = (slots[again] + 1) % len(self.keys)
+            found = self.keys[slots[again]]
+            again = again[(found != keys[again]) & (found >= 0)]
+        return [column[slots] for column in self.columns]
+
+
 class Pieces:
     """A model's pieces and the order in which pairs of them merge."""
 
@@ -62,6 +94,7 @@ class Pieces:
         symbol = lambda part: self.ids.get(part) if len(part) > 1 else int(self.single[ord(part)])
         ranks = {s: r for r, s in enumerate(sorted({library.get_score(i) for i in kept}, reverse=True))}
         pairs, spanned = {}, set()
+        self.early = np.zeros(n, bool)  # pieces that are part of one that merges no later
         for piece, i in self.ids.items():
             rank = ranks[library.get_score(i)]
             spanned.update(ord(a) * _CODES + ord(b) for a, b in zip(piece, piece[1:]))
@@ -69,9 +102,11 @@ class Pieces:
                 left, right = symbol(piece[:cut]), symbol(piece[cut:])
                 if left is not None and right is not None:
                     pairs[left * (n + _CODES) + right] = (rank, i)
-        self.spanned = np.array(sorted(spanned) or [-1])
-        self.pairs = np.array(sorted(pairs) or [-1])
-        self.ranks, self.merged = np.array([pairs[k] for k in self.pairs.tolist() if k >= 0] or [(_NONE, 0)]).T
+                    for part in (left, right):
+                        if part < n and rank <= ranks[library.get_score(part)]:
+                            self.early[part] = True
+        self.spanned = Table(sorted(spanned), [(1,)] * len(spanned), (0,))
+        self.pairs = Table(list(pairs), list(pairs.values()), (_NONE, 0))
         self.texts = [self._text(i) for i in range(n)]
 
     def _text(self, i: int) -> bytes:
@@ -83,37 +118,43 @@ class Pieces:
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank of each pair, the best being 0, and the piece that it makes."""
-        keys = left * (self.size + _CODES) + right
-        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == keys, self.ranks[at], _NONE), self.merged[at]
+        return self.pairs.find(left * (self.size + _CODES) + right)
 
     def _merge(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merges until no word has a pair left; ``words`` numbers each symbol's word in rising order."""
         done = []
+        ranks, made = self._pairs(symbols, np.append(symbols[1:], 0))
+        ranks[np.append(words[1:] != words[:-1], True)] = _NONE
         while len(symbols):
-            ranks, made = self._pairs(symbols, np.append(symbols[1:], 0))
-            ranks[np.append(words[1:] != words[:-1], True)] = _NONE
             starts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
             best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(np.append(starts, len(words))))
-            open_ = best < _NONE
-            done.append((symbols[~open_], words[~open_]))
-            symbols, words, ranks, made, best = symbols[open_], words[open_], ranks[open_], made[open_], best[open_]
+            more = best < _NONE
+            done.append((symbols[~more], words[~more]))
+            symbols, words, ranks, made, best = (x[more] for x in (symbols, words, ranks, made, best))
             hits = ranks == best
             hits &= _equal_runs(hits) % 2 == 0  # of overlapping pairs the leftmost merges
             at = np.flatnonzero(hits)
             # A merge can make a still better pair with a neighbour, which then comes before the later merges.
-            before, after = np.maximum(at - 1, 0), np.minimum(at + 2, len(symbols) - 1)
-            left = np.where((at > 1) & hits[at - 2], made[at - 2], symbols[before])
-            better = (self._pairs(left, made[at])[0] <= best[at]) & (words[before] == words[at]) & (at > 0)
-            better |= (self._pairs(made[at], symbols[after])[0] <= best[at]) & (words[after] == words[at]) & (at + 2 < len(symbols))
-            if better.any():
+            risky = at[self.early[made[at]]]
+            if len(risky):
+                before, after = np.maximum(risky - 1, 0), np.minimum(risky + 2, len(symbols) - 1)
+                left = np.where((risky > 1) & hits[risky - 2], made[risky - 2], symbols[before])
+                better = (self._pairs(left, made[risky])[0] <= best[risky]) & (words[before] == words[risky]) & (risky > 0)
+                better |= (self._pairs(made[risky], symbols[after])[0] <= best[risky]) & (words[after] == words[risky]) & (risky + 2 < len(symbols))
+                stops = np.zeros(len(symbols), "int64")
+                stops[risky[better]] = 1
+                earlier = (np.cumsum(stops) - stops)[at]
                 fresh = np.append(True, words[at][1:] != words[at][:-1])
-                earlier = np.cumsum(better) - better
                 at = at[earlier == np.maximum.accumulate(np.where(fresh, earlier, 0))]
             symbols[at] = made[at]
             kept = np.ones(len(symbols), bool)
             kept[at + 1] = False
-            symbols, words = symbols[kept], words[kept]
+            at = at - np.arange(len(at))
+            symbols, words, ranks, made = (x[kept] for x in (symbols, words, ranks, made))
+            changed = np.concatenate([at, at[at > 0] - 1])
+            after = np.minimum(changed + 1, len(symbols) - 1)
+            ranks[changed], made[changed] = self._pairs(symbols[changed], symbols[after])
+            ranks[changed[(words[after] != words[changed]) | (after == changed)]] = _NONE
         symbols, words = (np.concatenate(column) for column in zip(*done))
         order = np.argsort(words, kind="stable")
         return symbols[order], words[order]
@@ -121,18 +162,22 @@ class Pieces:
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as little-endian unsigned 32-bit integers; words are not empty."""
         codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype("int64")
+        codes[codes == ord(" ")] = ord(BLANK)
         sizes = np.fromiter(map(len, words), "int64", len(words))
         owners = np.repeat(np.arange(len(words)), sizes)
         keys = codes[:-1] * _CODES + codes[1:]
-        near = self.spanned[np.minimum(np.searchsorted(self.spanned, keys), len(self.spanned) - 1)] == keys
-        parts = np.cumsum(np.append(True, ~near | (owners[1:] != owners[:-1])))
+        near = self.spanned.find(keys)[0]
+        parts = np.cumsum(np.append(True, (near == 0) | (owners[1:] != owners[:-1])))
         owner_of = owners[np.append(True, parts[1:] != parts[:-1])]
         symbols, parts = self._merge(self.single[codes], parts)
         owners = owner_of[parts - 1]
-        if (symbols >= self.size).any():
-            spelled = [[s] if s < self.size else [self.bytes[b] for b in chr(s - self.size).encode()] for s in symbols.tolist()]
-            owners = np.repeat(owners, [len(s) for s in spelled])
-            symbols = np.array([i for s in spelled for i in s])
+        strange = np.flatnonzero(symbols >= self.size)
+        if len(strange):
+            spelled = [[self.bytes[b] for b in chr(s - self.size).encode()] for s in symbols[strange].tolist()]
+            counts = np.ones(len(symbols), "int64")
+            counts[strange] = [len(s) for s in spelled]
+            owners, symbols, is_strange = (np.repeat(x, counts) for x in (owners, symbols, symbols >= self.size))
+            symbols[is_strange] = [i for s in spelled for i in s]
         data = symbols.astype("<u4").tobytes()
         ends = np.searchsorted(owners, np.arange(len(words) + 1)) * 4
         return [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
@@ -159,7 +204,7 @@ class Encoder:
         """Ids of each text between the begin and end ids; a null text is an empty one."""
         if len(self.known) > KEPT_WORDS:
             self.known = {}
-        split = [_WORD.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts]
+        split = [_WORD.findall(" " + text.replace(BLANK, " ")) if text else [] for text in texts]
         fresh = list(set().union(*split) - self.known.keys())
         if fresh:
             self.known.update(zip(fresh, self.pieces.encode_words(fresh)))
