@@ -29,7 +29,7 @@ from ..session import prepare, saved
 LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 24_000_000
 _RANGE_WORDS = 2_000_000
 _ODD = 0x9E3779B97F4A7C15
 
