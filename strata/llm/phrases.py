@@ -187,10 +187,11 @@ _COUNTED = "shard long, lang string, range long, data binary, heads binary"
 _MERGED = "shard long, lang string, keys binary, ids binary, found array<struct<id:long,head:long,word:long,n:long>>"
 
 
-def _rows(shard: int, lang: str, layout: Layout, words: np.ndarray, heads: np.ndarray) -> pa.RecordBatch:
-    """A shard's filters, and the shard itself for the next length."""
-    rows = [(shard, lang, part, data, None) for part, data in layout.filters(layout.keys(words, heads))]
-    rows.append((shard, lang, None, _packed(words), _packed(heads)))
+def _rows(shard: int, lang: str, layout: Layout, words: np.ndarray, heads: np.ndarray | None = None) -> pa.RecordBatch:
+    """A shard's filters, and the shard itself for the next length; a single word is its own head."""
+    keys = layout.keys(words, words if heads is None else heads)
+    rows = [(shard, lang, part, data, None) for part, data in layout.filters(keys)]
+    rows.append((shard, lang, None, _packed(words), None if heads is None else _packed(heads)))
     kinds = pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.binary()
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["shard", "lang", "range", "data", "heads"])
 
@@ -203,7 +204,7 @@ def _count_pairs(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[
             numbers = np.zeros(codes.max(initial=0) + 1, "uint64")
             numbers[row["at"]] = row["ids"]
             words = numbers[codes]
-            yield _rows(row["shard"], row["lang"], layout, words, words)
+            yield _rows(row["shard"], row["lang"], layout, words)
 
 
 def _count_longer(before: Layout, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +214,8 @@ def _count_longer(before: Layout, layout: Layout, batches: Iterator[pa.RecordBat
             known, ids = (np.concatenate([_unpacked(x) for x in row[c]]) for c in ("keys", "ids"))
             order = np.argsort(known)
             known, ids = known[order], ids[order]
-            words, heads = _unpacked(row["data"]), _unpacked(row["heads"])
+            words = _unpacked(row["data"])
+            heads = _unpacked(row["heads"]) if row["heads"] else words
             keys = before.keys(words, heads)
             at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
             heads = np.where(known[at] == keys, ids[at], 0)
