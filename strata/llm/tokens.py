@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 300_000
 
 
 def vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:

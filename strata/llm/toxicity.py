@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import prepare
+from ..session import prepare, saved
 from .languages import held_out, letter_table
 
 LABELLED_ROWS = 8_000
@@ -40,7 +40,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 _APART = re.compile(r"(?<!\w)[^\W_](?:[ .\-_*][^\W_]){3,}(?!\w)")  # letters set apart
 _LOOKALIKE = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
-_KEPT_WORDS = 1_000_000
+_KEPT_WORDS = 200_000
 _NONE: frozenset[str] = frozenset()
 _SEPARATORS = " .-_*"
 
@@ -181,16 +181,14 @@ def toxic_stems(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> tuple[
 
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")  # LABELLED_ROWS short rows
     rows = rows.dropDuplicates()
-    counted = rows.mapInArrow(count, "stem string, n long, bad long").groupBy("stem").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).persist()
+    counted = saved(rows.mapInArrow(count, "stem string, n long, bad long").groupBy("stem").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")), "stems")
     total = counted.where("stem = ''").first()
     if total is None or not total["bad"]:
-        counted.unpersist()
         return {}, 0.0
     rate = min(0.9, total["bad"] / total["n"])
     chance = math.log(counted.count()) / -math.log(rate) + 1  # fewer could all be toxic by luck for one stem in the list
     least = max(chance, LEAST_SHARE * total["bad"])
     kept = counted.where((F.col("stem") != "") & (F.col("bad") >= least) & (F.col("bad") >= LEAST_PRECISION * F.col("n"))).collect()
-    counted.unpersist()
     return {r["stem"]: (r["bad"] + 0.5) / (r["n"] + 1.0) for r in kept}, 0.1 * total["bad"] / total["n"]
 
 
