@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions import codecs
 from ..functions.emails import with_email_hits
 from ..functions.patterns import resolve, with_pattern_hits
+from ..functions.terms import term_hits
 from ..schemas import LINEAGE_TYPE
 from .walker import DEFAULT_MAX_DEPTH, walk_buffers
 
@@ -52,8 +53,8 @@ def signature_gate(text: Column, classes) -> Column:
 _HITS_DDL = "array<struct<byte_offset:bigint,artifact:string,artifact_class:string>>"
 
 
-def _with_top_hits(df: DataFrame, out: str, emails: bool, patterns: dict) -> DataFrame:
-    """Add ``out``: owned addresses and pattern matches of the ``text`` column, in one array."""
+def _with_top_hits(df: DataFrame, out: str, emails: bool, patterns: dict, terms=None, more: Column | None = None) -> DataFrame:
+    """Add ``out``: owned addresses, pattern matches and terms of the ``text`` column, in one array."""
     parts = []
     args = (F.col("text"), F.col("data_start"), F.col("own_start"), F.col("own_end"))
     if emails:
@@ -61,8 +62,11 @@ def _with_top_hits(df: DataFrame, out: str, emails: bool, patterns: dict) -> Dat
         parts.append(F.transform(f"{out}_email", lambda h: F.struct(
             h["byte_offset"].alias("byte_offset"), h["artifact"].alias("artifact"), F.lit("email").alias("artifact_class"))))
     for i, (name, regex) in enumerate(sorted(patterns.items())):
-        df = with_pattern_hits(df, F.col("text"), name, regex, *args[1:], out=f"{out}_x{i}")
+        df = with_pattern_hits(df, F.col("text"), name, regex, *args[1:], out=f"{out}_x{i}", more=more)
         parts.append(F.col(f"{out}_x{i}"))
+    if terms is not None:
+        df = df.withColumn(f"{out}_terms", F.when(F.col("text").isNotNull(), term_hits(terms, *args)))
+        parts.append(F.coalesce(f"{out}_terms", F.array().cast(_HITS_DDL)))
     combined = F.concat(*parts) if len(parts) > 1 else (parts[0] if parts else F.array().cast(_HITS_DDL))
     temps = [c for c in df.columns if c.startswith(f"{out}_")]
     return df.withColumn(out, combined.cast(_HITS_DDL)).drop(*temps)
@@ -88,9 +92,15 @@ def scan_buffers(
     known=None,
     keep_unresolved: bool = False,
     scanners=None,
+    terms=None,
+    longest_term: int = 0,
+    top_terms: bool = True,
 ) -> DataFrame:
     """Findings of every buffer, at every depth.
 
+    ``terms`` is a broadcast list to search for (see :mod:`strata.functions.terms`), whose
+    longest has ``longest_term`` bytes; without ``top_terms`` only inflated bytes are searched.
+
     ``scanners`` adds further artifact types by name (see
     :mod:`strata.functions.patterns`); they are applied at every level, like
     addresses.
@@ -105,7 +115,7 @@ def scan_buffers(
     text = F.col("text")
     error = ["error"] if "error" in buffers.columns else []
     df = buffers.select(*key_names, "data_start", "text", "own_start", "own_end", "more_after", *error)
-    df = _with_top_hits(df, "hits", "email" in classes, patterns)
+    df = _with_top_hits(df, "hits", "email" in classes, patterns, terms if top_terms else None, F.coalesce("more_after", F.lit(False)))
     if error:
         failed = F.array(F.struct("own_start", "error", F.lit("error"))).cast(_HITS_DDL)
         df = df.withColumn("hits", F.when(F.col("error").isNotNull(), failed).otherwise(F.col("hits")))
@@ -119,8 +129,8 @@ def scan_buffers(
         "hits",
     )
     walked = walk_buffers(prepared, key_names, classes, max_depth, budget, known, with_hits=True,
-                          emit_layers=("email" in classes) or bool(patterns))
-    walked = _with_top_hits(walked, "layer_hits", "email" in classes, patterns)
+                          emit_layers=("email" in classes) or bool(patterns) or terms is not None, overlap=longest_term + 1, whole_lines=bool(patterns))
+    walked = _with_top_hits(walked, "layer_hits", "email" in classes, patterns, terms)
 
     empty_lineage = F.array().cast(LINEAGE_TYPE)
     lineage = F.col("lineage")

@@ -28,6 +28,7 @@ from __future__ import annotations
 import bisect
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -113,12 +114,21 @@ class _Out:
         return out
 
 
-def _layer_pieces(data: bytes, piece: int):
-    """Pieces of an inflated buffer with the address overlap at both edges."""
+_CONTROL = re.compile(rb"[\x00-\x08\x0a-\x1f\x7f]")
+
+
+def _layer_pieces(data: bytes, piece: int, overlap: int = TAIL, whole_lines: bool = False):
+    """Pieces of an inflated buffer with the address overlap at both edges.
+
+    With ``whole_lines`` a piece goes on to the next control byte, which no value holds.
+    """
     n = len(data)
     for cs in range(0, n, piece):
         ds = max(0, cs - HEAD)
-        de = min(n, cs + piece + TAIL)
+        de = min(n, cs + piece + overlap)
+        if whole_lines and de < n:
+            end = _CONTROL.search(data, de)
+            de = end.start() if end else n
         yield ds, data[ds:de].decode("latin-1"), cs, min(n, cs + piece)
 
 
@@ -134,6 +144,7 @@ def make_walker(
     with_hits: bool,
     layer_piece: int = LAYER_PIECE,
     emit_payloads: bool = False,
+    pieces=_layer_pieces,
 ):
     """Build the ``mapInArrow`` function. ``known`` is a broadcast set of digests or None."""
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -189,7 +200,7 @@ def make_walker(
                         out.add(r, kind="unresolved", lineage=[], byte_offset=base + pos, artifact_class=cls)
                         continue
                     for _ in _descend(out, r, res, base + pos, cls, [], known_set, max_depth, budget,
-                                      container_classes, emit_layers, emit_empty, layer_piece, emit_payloads):
+                                      container_classes, emit_layers, emit_empty, layer_piece, emit_payloads, pieces):
                         yield out.flush(batch, key_names, arrow_schema, with_hits)
             flushed = out.flush(batch, key_names, arrow_schema, with_hits)
             if flushed is not None:
@@ -200,7 +211,7 @@ def make_walker(
 
 def _descend(out: _Out, r: int, first: codecs.Inflated, first_offset: int, first_cls: str, lineage0: list,
              known_set, max_depth: int, budget: int, classes, emit_layers: bool, emit_empty: bool, layer_piece: int,
-             emit_payloads: bool = False) -> Iterator[None]:
+             emit_payloads: bool = False, pieces=_layer_pieces) -> Iterator[None]:
     """Emit one container and everything below it, depth first, with an explicit stack.
 
     Yields whenever ``out`` is full, so that the caller can flush it.
@@ -234,7 +245,7 @@ def _descend(out: _Out, r: int, first: codecs.Inflated, first_offset: int, first
         inner = lineage + [{"byte_offset": offset, "artifact_class": cls, "md5": label}]
         data = res.data
         if emit_layers:
-            for ds, text, cs, ce in _layer_pieces(data, layer_piece):
+            for ds, text, cs, ce in pieces(data, layer_piece):
                 out.add(r, kind="layer", lineage=inner, data_start=ds, text=text, own_start=cs, own_end=ce)
                 if out.full():
                     yield
@@ -253,16 +264,19 @@ def walk_buffers(
     emit_empty: bool = False,
     with_hits: bool = False,
     emit_payloads: bool = False,
+    overlap: int = 0,
+    whole_lines: bool = False,
 ) -> DataFrame:
     """Run the walker over buffer rows (see module docstring for the columns).
 
     With ``emit_payloads`` a successful container row carries its inflated bytes
-    in ``text``.
+    in ``text``. A piece of a layer carries at least ``overlap`` bytes past its end, and
+    with ``whole_lines`` all up to the next control byte.
     """
     prepare(buffers.sparkSession)
     key_fields = [buffers.schema[k] for k in key_names]
     schema = walk_schema(key_fields, with_hits)
     fn = make_walker(key_names, schema, tuple(classes), max_depth, budget, known,
-                     emit_layers, emit_empty, with_hits, emit_payloads=emit_payloads)
+                     emit_layers, emit_empty, with_hits, emit_payloads=emit_payloads, pieces=partial(_layer_pieces, overlap=max(TAIL, overlap), whole_lines=whole_lines))
     cols = key_names + ["data_start", "text", "own_start", "own_end", "more_after"] + (["hits"] if with_hits else [])
     return buffers.select(*cols).mapInArrow(fn, schema)

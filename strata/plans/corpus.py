@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import codecs
 from ..functions.emails import latin1
+from ..functions.patterns import resolve, without_inner
 from ..operators import reports
 from ..operators.scan import ALL_CLASSES, scan_buffers
 from ..operators.suppress import apply_suppression, broadcast_known
@@ -78,7 +79,7 @@ def scan_path(
     first = scan_buffers(_buffers(reads), ["path"], classes, budget=budget, known=bk, keep_unresolved=True,
                          scanners=scanners).checkpoint()
     found = first.where(F.col("artifact_class") != "unresolved")
-    pending = first.where(F.col("artifact_class") == "unresolved")
+    pending = first.where(F.col("artifact_class") == "unresolved").select("path", "byte_offset").distinct()
     if not pending.isEmpty():
         span = budget + budget // 1024 + (1 << 20)
         long_plan = pending.join(files.withColumnRenamed("length", "file_length"), "path").select(
@@ -87,6 +88,8 @@ def scan_path(
         long_reads = read(long_plan, 0, span)
         long_bufs = _buffers(long_reads).withColumn("more_after", F.lit(False))
         found = found.unionByName(scan_buffers(long_bufs, ["path"], classes, budget=budget, known=bk, scanners=scanners))
+    if scanners:
+        found = without_inner(found, ["path"], resolve(scanners))
     if big is not None:
         found = apply_suppression(found, big, ["path"])
     return found

@@ -14,7 +14,7 @@ from ..functions.signatures import le16_at, with_signature_offsets
 from ..session import prepare
 from ..sources import images as img
 from ..sources.tables import read_table
-from .scans import FINDING_COLUMNS, scan_images
+from .scans import FINDING_COLUMNS, scan_images, search_images
 
 CONTEXT = 16
 
@@ -425,3 +425,18 @@ def custom_artifact_scanners_query(spark: SparkSession, root: str) -> DataFrame:
     b = items_scan(read_table(spark, root, "evidence_items"), known).select(
         F.lit("item").alias("source"), F.col("item_id").alias("source_id"), *FINDING_COLUMNS)
     return a.unionByName(b).where(~F.col("artifact_class").isin("email", "gzip", "zip"))
+
+
+# ---------------------------------------------------------------- term search
+
+
+def account_names(items: DataFrame) -> DataFrame:
+    """The folder names directly below ``/users/`` in the paths of exported files, as ``term``."""
+    return items.select(F.regexp_extract("path", "/users/([^/]*)/", 1).alias("term"))
+
+
+def search_account_names_query(spark: SparkSession, root: str) -> DataFrame:
+    """Where account names seen in exported files occur on any image, compressed content included."""
+    prepare(spark)
+    names = account_names(read_table(spark, root, "evidence_items"))
+    return search_images(read_table(spark, root, "image_blocks"), names, read_table(spark, root, "known_digests"))

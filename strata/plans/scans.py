@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ..functions import codecs
 from ..functions.emails import latin1
+from ..functions.patterns import resolve, without_inner
+from ..functions.terms import term_groups
 from ..operators.scan import ALL_CLASSES, scan_buffers
 from ..operators.suppress import apply_suppression, broadcast_known
 from ..operators.walker import DEFAULT_MAX_DEPTH
@@ -50,6 +52,8 @@ def scan_blobs(
     bk, big = broadcast_known(known)
     found = scan_buffers(blob_buffers(items, id_col, content_col), [id_col], classes, max_depth, budget, bk, scanners=scanners)
     found = found.dropDuplicates([id_col, "recursion_prefix", "byte_offset", "artifact_class"])
+    if scanners:
+        found = without_inner(found, [id_col], resolve(scanners))
     if big is not None:
         found = apply_suppression(found, big, [id_col])
     return found
@@ -65,22 +69,27 @@ def scan_image_buffers(
     budget: int = codecs.DEFAULT_BUDGET,
     chunk_size: int = DEFAULT_CHUNK,
     scanners: dict | None = None,
+    terms=None,
+    longest_term: int = 0,
 ) -> DataFrame:
-    """Scan image chunk buffers; containers that outrun a buffer are re-read from ``blocks``.
+    """Scan image chunk buffers; containers and values that outrun a buffer are re-read from ``blocks``.
 
-    The first pass is checkpointed so that the tree walk runs once. A container
+    The first pass is checkpointed so that the tree walk runs once. A container or value
     that needs more bytes than its chunk's buffer holds is re-read once with a
     buffer as long as the inflation budget allows, by a join through the chunks
     it spans.
     """
     keys = ["image_id", "chunk_start"]
-    first = scan_buffers(bufs, keys, classes, max_depth, budget, bk, keep_unresolved=True, scanners=scanners).checkpoint()
+    options = {"scanners": scanners, "terms": terms, "longest_term": longest_term}
+    first = scan_buffers(bufs, keys, classes, max_depth, budget, bk, keep_unresolved=True, **options).checkpoint()
     found = first.where(F.col("artifact_class") != "unresolved")
-    pending = first.where(F.col("artifact_class") == "unresolved").select("image_id", "byte_offset")
+    pending = first.where(F.col("artifact_class") == "unresolved").select("image_id", "byte_offset").distinct()
     if not pending.isEmpty():
         span = budget + budget // 1024 + (1 << 20)
         long = container_buffers(blocks, pending, span, chunk_size)
-        found = found.unionByName(scan_buffers(long, keys, classes, max_depth, budget, bk, scanners=scanners))
+        found = found.unionByName(scan_buffers(long, keys, classes, max_depth, budget, bk, top_terms=False, **options))
+    if scanners:
+        found = without_inner(found, ["image_id"], resolve(scanners))
     if big is not None:
         found = apply_suppression(found, big, keys)
     return found
@@ -106,3 +115,23 @@ def scan_images(
     bk, big = broadcast_known(known)
     bufs = image_buffers(blocks, chunk_size, tail, chunks=chunks)
     return scan_image_buffers(bufs, blocks, bk, big, classes, max_depth, budget, chunk_size, scanners)
+
+
+def search_images(blocks: DataFrame, terms: DataFrame, known: DataFrame | None = None, column: str = "term", chunk_size: int = DEFAULT_CHUNK, tail: int = DEFAULT_TAIL) -> DataFrame:
+    """Every occurrence of a list of terms on the images, in plain and in compressed bytes.
+
+    Returns ``image_id``, ``recursion_prefix``, ``byte_offset``, ``term`` and ``depth``. The
+    containers opened are those of :func:`scan_images`. A list too long for one automaton is
+    searched for in several passes.
+    """
+    bk, big = broadcast_known(known)
+    found = None
+    for group, longest in term_groups(terms, column):
+        bufs = image_buffers(blocks, chunk_size, max(tail, longest + 1))
+        hits = scan_image_buffers(bufs, blocks, bk, big, ("gzip", "zip"), chunk_size=chunk_size, terms=group, longest_term=longest)
+        hits = hits.where("artifact_class = 'term'").select("image_id", "recursion_prefix", "byte_offset", F.col("artifact").alias("term"), "depth")
+        found = hits if found is None else found.unionByName(hits)
+    if found is None:
+        empty = "image_id bigint, recursion_prefix string, byte_offset bigint, term string, depth bigint"
+        return blocks.sparkSession.createDataFrame([], empty)
+    return found
