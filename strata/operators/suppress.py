@@ -11,6 +11,8 @@ Two strategies give the same rows:
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,20 +21,33 @@ from ..functions.digests import known_digest_list
 # Digest lists up to this many entries (about 33 bytes each) are broadcast.
 BROADCAST_LIMIT = 1_000_000
 
+# The list that scans use unless they are given one: content met everywhere and of no interest.
+STANDARD = "standard"
+STANDARD_DIGESTS = ("8da7a0b0144fc58332b03e90aaf7ba25",)
+
+
+class Digests(NamedTuple):
+    """A short list that tasks carry themselves, read like a broadcast one."""
+
+    value: frozenset[str]
+
 
-def broadcast_known(known: DataFrame | None, limit: int = BROADCAST_LIMIT):
-    """A broadcast frozenset of the normalised list, or None when it is too large or absent.
+def broadcast_known(known: DataFrame | str | None, limit: int | None = None):
+    """The normalised list for the tasks, or None when it is too large or absent.
 
-    Returns (broadcast or None, list DataFrame or None). When the first is None and
-    the second is not, the caller must apply :func:`suppressed_rows` afterwards.
+    ``known`` is a table, :data:`STANDARD` or None for no list. Returns (list for the tasks
+    or None, list DataFrame or None). When the first is None and the second is not, the
+    caller must apply :func:`suppressed_rows` afterwards.
     """
     if known is None:
         return None, None
+    if isinstance(known, str):
+        return Digests(frozenset(STANDARD_DIGESTS)), None
+    limit = BROADCAST_LIMIT if limit is None else limit
     digests = known_digest_list(known)
-    head = digests.limit(limit + 1).collect()
-    if len(head) > limit:
+    if digests.limit(limit + 1).count() > limit:
         return None, digests
-    values = frozenset(r.digest for r in head)
+    values = frozenset(r.digest for r in digests.collect())
     return known.sparkSession.sparkContext.broadcast(values), None
 
 

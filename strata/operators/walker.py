@@ -13,7 +13,8 @@ depth limit.
 Output rows have a ``kind``:
 
 * ``top`` carries the input row's precomputed top-level ``hits`` unchanged;
-* ``container`` is one carved container with its enclosing ``lineage``;
+* ``container`` is one carved container with its enclosing ``lineage``; its ``own_end`` is the
+  number of bytes that it yields, also where it fails;
 * ``layer`` is one piece of an inflated buffer, with the usual chunk overlap,
   to be scanned for addresses by native expressions downstream;
 * ``unresolved`` marks a container whose input ran past the end of the buffer
@@ -237,7 +238,7 @@ def _descend(out: _Out, r: int, first: codecs.Inflated, first_offset: int, first
         payload = res.data.decode("latin-1") if emit_payloads and res.status is None else None
         out.add(r, kind="container", lineage=lineage, byte_offset=offset, artifact_class=cls,
                 status=res.status, inflated_length=len(res.data) if res.status is None else None, md5=md5,
-                text=payload)
+                own_end=len(res.data), text=payload)
         if out.full():
             yield
         if depth >= max_depth or not res.data:

@@ -16,7 +16,7 @@ from ..functions.emails import latin1
 from ..functions.patterns import resolve, without_inner
 from ..operators import reports
 from ..operators.scan import ALL_CLASSES, scan_buffers
-from ..operators.suppress import apply_suppression, broadcast_known
+from ..operators.suppress import STANDARD, apply_suppression, broadcast_known
 from ..session import prepare
 from ..sources import files as fs_src
 from .scans import FINDING_COLUMNS
@@ -40,7 +40,7 @@ def _buffers(reads: DataFrame) -> DataFrame:
 def scan_path(
     spark: SparkSession,
     root: str,
-    known: DataFrame | None = None,
+    known: DataFrame | str | None = STANDARD,
     chunk_size: int = fs_src.DEFAULT_CHUNK,
     tail: int = DEFAULT_TAIL,
     classes=ALL_CLASSES,
@@ -95,7 +95,7 @@ def scan_path(
     return found
 
 
-def run_scan_corpus(spark: SparkSession, root: str, out: str, known: DataFrame | None = None, **options) -> dict:
+def run_scan_corpus(spark: SparkSession, root: str, out: str, known: DataFrame | str | None = STANDARD, **options) -> dict:
     """Scan ``root``; write findings as Parquet and feature lines as text; return what was scanned."""
     obs = Observation("scan_corpus")
     found = scan_path(spark, root, known, observation=obs, **options)

@@ -14,7 +14,7 @@ from ..functions import codecs
 from ..functions.digests import known_digest_list, normalize_digest, is_valid_digest
 from ..functions.emails import latin1, with_email_hits
 from ..operators import reports
-from ..operators.scan import ALL_CLASSES, forensic_path
+from ..operators.scan import ALL_CLASSES, forensic_path, recursion_prefix
 from ..operators.suppress import suppressed_rows
 from ..operators.walker import HEAD, TAIL, walk_buffers
 from ..session import prepare, scratch_path
@@ -365,6 +365,38 @@ def carve_payloads_query(spark, root):
     return carve_payloads(_items(spark, root), _known(spark, root), scratch_path(spark, "payloads")).checkpoint()
 
 
+# ---------------------------------------------------------------- container trees
+
+
+def container_tree_sizes(items: DataFrame, budget: int = codecs.DEFAULT_BUDGET) -> DataFrame:
+    """Nested containers and inflated bytes of the whole tree below each top-level container.
+
+    A failed container counts the bytes that it yields; a corrupt one counts none, and what
+    lies inside it is left out. ``over_limit`` tells that a container of the tree was cut
+    at ``budget`` bytes, so its sum is a lower bound.
+    """
+    walked = walk_buffers(blob_buffers(items), ["item_id"], ("gzip", "zip"), budget=budget, emit_layers=False).where("kind = 'container'")
+    label = F.coalesce("status", "md5")
+    own = F.struct("byte_offset", "artifact_class", label.alias("md5"))
+    top = F.when(F.size("lineage") > 0, F.element_at("lineage", 1)).otherwise(own)
+    rows = walked.where(~F.exists("lineage", lambda x: x["md5"] == "corrupt")).select(
+        "item_id", recursion_prefix(F.col("lineage")).alias("recursion_prefix"), "byte_offset", "artifact_class", top.alias("top"),
+        F.size("lineage").alias("depth"), F.when(label == "corrupt", 0).otherwise(F.col("own_end")).alias("bytes"), (label == "size_limit").alias("cut"),
+    )
+    rows = rows.dropDuplicates(["item_id", "recursion_prefix", "byte_offset", "artifact_class"])
+    return rows.groupBy("item_id", F.col("top.byte_offset").alias("byte_offset"), F.col("top.artifact_class").alias("artifact_class")).agg(
+        F.count(F.when(F.col("depth") > 0, 1)).alias("nested_containers"), F.sum("bytes").alias("tree_bytes"), F.max("cut").alias("over_limit"))
+
+
+def container_tree_sizes_query(spark, root):
+    return container_tree_sizes(_items(spark, root))
+
+
+def select_scanners_email_zip_query(spark, root):
+    """The scan with gzip data left unopened."""
+    return select_scanners(_items(spark, root), _known(spark, root), ("email", "zip"))
+
+
 # ---------------------------------------------------------------- further artifact types
 
 

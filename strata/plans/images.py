@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.emails import with_email_hits
 from ..functions.signatures import le16_at, with_signature_offsets
+from ..operators.suppress import STANDARD
 from ..session import prepare
 from ..sources import images as img
 from ..sources.tables import read_table
@@ -22,7 +23,7 @@ CONTEXT = 16
 # ---------------------------------------------------------------- full scans
 
 
-def scan_image_blocks(blocks: DataFrame, known: DataFrame | None = None, **options) -> DataFrame:
+def scan_image_blocks(blocks: DataFrame, known: DataFrame | str | None = STANDARD, **options) -> DataFrame:
     """Findings of every image: image_id, recursion_prefix, byte_offset, artifact_class, artifact, depth."""
     return scan_images(blocks, known, **options).select("image_id", *FINDING_COLUMNS)
 
@@ -218,7 +219,9 @@ def covered_ranges(blocks: DataFrame) -> DataFrame:
 
 def block_gaps(blocks: DataFrame) -> DataFrame:
     """Ranges inside [0, extent end) that no readable block covers, with unreadable offsets inside."""
-    ranges = covered_ranges(blocks)
+    end = F.max(F.col("block_offset") + F.length("content")).cast("bigint")  # an empty readable block counts too
+    ends = blocks.where(F.col("content").isNotNull()).groupBy("image_id").agg(end.alias("range_start"))
+    ranges = covered_ranges(blocks).unionByName(ends.withColumn("range_end", F.col("range_start")))
     w = Window.partitionBy("image_id").orderBy("range_start")
     gaps = ranges.select(
         "image_id",
@@ -331,7 +334,7 @@ def _write_images(out: str):
         def finish():
             if state["id"] is None:
                 return
-            if state["want"] > state["pos"]:
+            if state["want"] >= state["pos"]:  # the last blocks may be missing or empty
                 if local:
                     state["fh"].truncate(state["want"])
                 else:
@@ -390,7 +393,7 @@ def export_image_files(blocks: DataFrame, out: str) -> DataFrame:
     task, in offset order, streaming block by block with bounded memory.
     """
     prepare(blocks.sparkSession)
-    kept = img.dedupe_blocks(blocks).where(F.col("content").isNotNull() & (F.length("content") > 0))
+    kept = img.dedupe_blocks(blocks).where(F.col("content").isNotNull())
     ends = blocks.where(F.col("content").isNotNull()).groupBy("image_id").agg(
         F.max(F.col("block_offset") + F.length("content")).cast("bigint").alias("_end"))
     ordered = (kept.select("image_id", "block_offset", "content").join(ends, "image_id")

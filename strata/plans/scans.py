@@ -6,6 +6,8 @@ Both return findings with the key column(s), ``recursion_prefix``,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ..functions.emails import latin1
 from ..functions.patterns import resolve, without_inner
 from ..functions.terms import term_groups
 from ..operators.scan import ALL_CLASSES, scan_buffers
-from ..operators.suppress import apply_suppression, broadcast_known
+from ..operators.suppress import STANDARD, apply_suppression, broadcast_known
 from ..operators.walker import DEFAULT_MAX_DEPTH
 from ..sources.images import DEFAULT_CHUNK, DEFAULT_TAIL, container_buffers, image_buffers
 
@@ -38,7 +40,7 @@ def scan_blobs(
     items: DataFrame,
     id_col: str = "item_id",
     content_col: str = "content",
-    known: DataFrame | None = None,
+    known: DataFrame | str | None = STANDARD,
     classes=ALL_CLASSES,
     max_depth: int = DEFAULT_MAX_DEPTH,
     budget: int = codecs.DEFAULT_BUDGET,
@@ -47,7 +49,8 @@ def scan_blobs(
     """Recursive scan of a table with one blob per row.
 
     Rows repeated under one id are copies: they scan to identical findings, which
-    are collapsed by key, so the content itself is never shuffled.
+    are collapsed by key, so the content itself is never shuffled. Containers whose digest is
+    in ``known`` are dropped with all they hold; None drops nothing.
     """
     bk, big = broadcast_known(known)
     found = scan_buffers(blob_buffers(items, id_col, content_col), [id_col], classes, max_depth, budget, bk, scanners=scanners)
@@ -59,6 +62,11 @@ def scan_blobs(
     return found
 
 
+def long_span(budget: int) -> int:
+    """How many bytes a container that inflates to ``budget`` bytes can take."""
+    return budget + budget // 1024 + (1 << 20)
+
+
 def scan_image_buffers(
     bufs: DataFrame,
     blocks: DataFrame,
@@ -71,6 +79,7 @@ def scan_image_buffers(
     scanners: dict | None = None,
     terms=None,
     longest_term: int = 0,
+    on_long: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Scan image chunk buffers; containers and values that outrun a buffer are re-read from ``blocks``.
 
@@ -83,10 +92,11 @@ def scan_image_buffers(
     options = {"scanners": scanners, "terms": terms, "longest_term": longest_term}
     first = scan_buffers(bufs, keys, classes, max_depth, budget, bk, keep_unresolved=True, **options).checkpoint()
     found = first.where(F.col("artifact_class") != "unresolved")
-    pending = first.where(F.col("artifact_class") == "unresolved").select("image_id", "byte_offset").distinct()
+    pending = first.where(F.col("artifact_class") == "unresolved").select(*keys, "byte_offset").distinct()
+    if on_long is not None:
+        on_long(pending)
     if not pending.isEmpty():
-        span = budget + budget // 1024 + (1 << 20)
-        long = container_buffers(blocks, pending, span, chunk_size)
+        long = container_buffers(blocks, pending, long_span(budget), chunk_size)
         found = found.unionByName(scan_buffers(long, keys, classes, max_depth, budget, bk, top_terms=False, **options))
     if scanners:
         found = without_inner(found, ["image_id"], resolve(scanners))
@@ -97,7 +107,7 @@ def scan_image_buffers(
 
 def scan_images(
     blocks: DataFrame,
-    known: DataFrame | None = None,
+    known: DataFrame | str | None = STANDARD,
     classes=ALL_CLASSES,
     max_depth: int = DEFAULT_MAX_DEPTH,
     budget: int = codecs.DEFAULT_BUDGET,
@@ -105,19 +115,21 @@ def scan_images(
     tail: int = DEFAULT_TAIL,
     chunks: DataFrame | None = None,
     scanners: dict | None = None,
+    on_long: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Recursive scan of block-delivered images, with image-absolute top-level offsets.
 
     Each chunk buffer carries ``tail`` bytes past its end. With ``chunks``
     (``image_id``, ``chunk_start``) only those chunks are scanned. The result
-    keeps ``chunk_start``, the chunk that owns each finding.
+    keeps ``chunk_start``, the chunk that owns each finding. ``on_long`` is called with the
+    containers (``image_id``, ``chunk_start``, ``byte_offset``) that outran their buffer.
     """
     bk, big = broadcast_known(known)
     bufs = image_buffers(blocks, chunk_size, tail, chunks=chunks)
-    return scan_image_buffers(bufs, blocks, bk, big, classes, max_depth, budget, chunk_size, scanners)
+    return scan_image_buffers(bufs, blocks, bk, big, classes, max_depth, budget, chunk_size, scanners, on_long=on_long)
 
 
-def search_images(blocks: DataFrame, terms: DataFrame, known: DataFrame | None = None, column: str = "term", chunk_size: int = DEFAULT_CHUNK, tail: int = DEFAULT_TAIL) -> DataFrame:
+def search_images(blocks: DataFrame, terms: DataFrame, known: DataFrame | str | None = STANDARD, column: str = "term", chunk_size: int = DEFAULT_CHUNK, tail: int = DEFAULT_TAIL) -> DataFrame:
     """Every occurrence of a list of terms on the images, in plain and in compressed bytes.
 
     Returns ``image_id``, ``recursion_prefix``, ``byte_offset``, ``term`` and ``depth``. The

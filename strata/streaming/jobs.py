@@ -13,31 +13,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.codecs import DEFAULT_BUDGET
+from ..operators.suppress import STANDARD
 from ..plans.listings import listing_changes_between, snapshots
-from ..plans.scans import FINDING_COLUMNS, scan_blobs, scan_images
+from ..plans.scans import FINDING_COLUMNS, long_span, scan_blobs, scan_images
 from ..session import prepare
 from ..sources.images import DEFAULT_CHUNK, DEFAULT_TAIL, HEAD, _choice_key
 from . import keyed
 
 BLOCK_KEYS = ["image_id", "block_offset"]
+CHUNK_KEYS = ["image_id", "chunk_start"]
 
 
-def _start(stream_df: DataFrame, fn, checkpoint: str, trigger: dict | None, update: bool = False) -> StreamingQuery:
+def _start(stream_df: DataFrame, fn, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     w = stream_df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    if update:
-        w = w.outputMode("update")
     w = w.trigger(**(trigger or {"availableNow": True}))
     return w.start()
 
 
-def kept_blocks_stream(blocks: DataFrame) -> DataFrame:
-    """Streaming aggregation: the authoritative row and copy count of every block offset.
+def _upsert_blocks(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """Bring the kept blocks in ``table`` up to date with a batch; returns the rows of its offsets.
 
-    State is kept per (image_id, block_offset) in the checkpointed state store;
-    in update mode each micro-batch emits the offsets whose winner or count changed.
+    The blocks' bytes are in the table alone and never in a state store. Only rows of earlier
+    batches count, so a repeated batch gives the same rows.
     """
-    agg = blocks.groupBy(*BLOCK_KEYS).agg(
-        F.count(F.lit(1)).alias("copies"),
+    columns = [*BLOCK_KEYS, "content", "read_error", "captured_at", "received_at"]
+    rows = batch.select(*columns, F.lit(1).cast("bigint").alias("copies"))
+    if keyed.exists(table):
+        offsets = batch.select(*BLOCK_KEYS).distinct()
+        earlier = keyed.read_latest(batch.sparkSession, table, BLOCK_KEYS, before=batch_id)
+        rows = rows.unionByName(earlier.join(offsets, BLOCK_KEYS, "left_semi").select(rows.columns))
+    keyed.write_batch(_kept(rows), table, batch_id, BLOCK_KEYS)
+    return batch.sparkSession.read.parquet(f"{table}/batch={batch_id}").drop(keyed.TOMBSTONE)
+
+
+def _kept(rows: DataFrame) -> DataFrame:
+    """The authoritative row of every block offset, with all its copies."""
+    agg = rows.groupBy(*BLOCK_KEYS).agg(
+        F.sum("copies").alias("copies"),
         F.min(F.struct(_choice_key().alias("k"), F.col("received_at").alias("received_at"))).alias("w"),
     )
     return agg.select(
@@ -54,9 +67,9 @@ def block_upsert(blocks: DataFrame, table: str, checkpoint: str, trigger: dict |
     """Keep ``table`` at one authoritative block per image offset as blocks arrive."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed.write_batch(batch, table, batch_id, BLOCK_KEYS)
+        _upsert_blocks(batch, batch_id, table)
 
-    return _start(kept_blocks_stream(blocks), merge, checkpoint, trigger, update=True)
+    return _start(blocks, merge, checkpoint, trigger)
 
 
 def read_blocks(spark, table: str) -> DataFrame:
@@ -77,14 +90,13 @@ def hourly_intake(blocks: DataFrame, kept_table: str, hourly_table: str, checkpo
     spark = blocks.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new_hours = batch.select("image_id", _hour(F.col("captured_at")).alias("window_start"))
-        if keyed.exists(kept_table):
-            old = read_blocks(spark, kept_table).join(batch.select(*BLOCK_KEYS), BLOCK_KEYS, "left_semi")
-            new_hours = new_hours.unionByName(old.select("image_id", _hour(F.col("captured_at")).alias("window_start")))
+        new = _upsert_blocks(batch, batch_id, kept_table)
+        old = keyed.read_latest(spark, kept_table, BLOCK_KEYS, before=batch_id).join(new.select(*BLOCK_KEYS), BLOCK_KEYS, "left_semi")
+        hour = _hour(F.col("captured_at")).alias("window_start")
+        new_hours = new.select("image_id", hour).unionByName(old.select("image_id", hour))
         hours_path = f"{hourly_table}_windows/batch={batch_id}"
         new_hours.distinct().write.mode("overwrite").parquet(hours_path)
         hours = spark.read.parquet(hours_path)
-        keyed.write_batch(batch, kept_table, batch_id, BLOCK_KEYS)
         kept = read_blocks(spark, kept_table).withColumn("window_start", _hour(F.col("captured_at")))
         kept = kept.join(hours, ["image_id", "window_start"], "left_semi")
         windows = kept.groupBy("image_id", "window_start").agg(
@@ -94,7 +106,7 @@ def hourly_intake(blocks: DataFrame, kept_table: str, hourly_table: str, checkpo
         )
         keyed.write_batch(windows, hourly_table, batch_id, ["image_id", "window_start"], touched=hours)
 
-    return _start(kept_blocks_stream(blocks), merge, checkpoint, trigger, update=True)
+    return _start(blocks, merge, checkpoint, trigger)
 
 
 def read_hourly(spark, table: str) -> DataFrame:
@@ -137,7 +149,7 @@ def block_scan(
     kept_table: str,
     findings: str,
     checkpoint: str,
-    known: DataFrame | None = None,
+    known: DataFrame | str | None = STANDARD,
     chunk_size: int = DEFAULT_CHUNK,
     tail: int = DEFAULT_TAIL,
     trigger: dict | None = None,
@@ -145,36 +157,50 @@ def block_scan(
     """Scan images as blocks arrive; findings are kept per owning chunk.
 
     A batch rescans only the chunks whose buffers the changed blocks fall in, so
-    a block that fills a gap yields findings that span the former gap, and the
-    chunk's previous findings are replaced as a whole.
+    a block that fills a gap yields findings that span the former gap. Containers longer
+    than a buffer are remembered with their chunk, which is scanned again when a block
+    arrives as far behind as they may reach. A finding keeps the time of the batch that
+    first gave it.
     """
     spark = blocks.sparkSession
     prepare(spark)
-    c = chunk_size
+    c, long_table = chunk_size, f"{findings}_long"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed.write_batch(batch, kept_table, batch_id, BLOCK_KEYS)
-        batch = spark.read.parquet(f"{kept_table}/batch={batch_id}")
+        batch = _upsert_blocks(batch, batch_id, kept_table)
         length = F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
         lo = F.greatest(F.lit(0).cast("bigint"), F.floor((F.col("block_offset") - tail) / c))
         hi = F.floor((F.col("block_offset") + F.greatest(length, F.lit(1)) + (HEAD - 1)) / c)
         starts = F.transform(F.sequence(lo, hi), lambda k: (k * c).cast("bigint"))
         touched_path = f"{findings}_chunks/batch={batch_id}"
-        batch.select("image_id", F.explode(starts).alias("chunk_start")).distinct().write.mode("overwrite").parquet(touched_path)
+        wanted = batch.select("image_id", F.explode(starts).alias("chunk_start"))
+        if keyed.exists(long_table):
+            reach = F.sequence(F.floor(F.col("byte_offset") / c), F.floor((F.col("byte_offset") + long_span(DEFAULT_BUDGET)) / c))
+            spans = keyed.read_latest(spark, long_table, CHUNK_KEYS, before=batch_id).select(*CHUNK_KEYS, F.explode(reach).alias("chunk"))
+            changed = batch.select("image_id", F.floor(F.col("block_offset") / c).alias("chunk")).distinct()
+            wanted = wanted.unionByName(spans.join(changed, ["image_id", "chunk"], "left_semi").select(*CHUNK_KEYS))
+        wanted.distinct().write.mode("overwrite").parquet(touched_path)
         touched = spark.read.parquet(touched_path)
         kept = read_blocks(spark, kept_table)
-        found = scan_images(kept, known, chunk_size=c, tail=tail, chunks=touched)
-        out = found.select("image_id", "chunk_start", *FINDING_COLUMNS).withColumn("emitted_at", F.current_timestamp())
-        keyed.write_batch(out, findings, batch_id, ["image_id", "chunk_start"], touched=touched)
+        found = scan_images(kept, known, chunk_size=c, tail=tail, chunks=touched, on_long=lambda long: keyed.write_batch(long, long_table, batch_id, CHUNK_KEYS, touched=touched))
+        out = found.select(*CHUNK_KEYS, *FINDING_COLUMNS)
+        now = F.current_timestamp()
+        if keyed.exists(findings):
+            same = [*CHUNK_KEYS, *FINDING_COLUMNS]
+            before = keyed.read_latest(spark, findings, CHUNK_KEYS, before=batch_id).select(*same, F.col("emitted_at").alias("first_at"))
+            out = out.join(before, same, "left").select(*same, F.coalesce("first_at", now).alias("emitted_at"))
+        else:
+            out = out.withColumn("emitted_at", now)
+        keyed.write_batch(out, findings, batch_id, CHUNK_KEYS, touched=touched)
 
-    return _start(kept_blocks_stream(blocks), merge, checkpoint, trigger, update=True)
+    return _start(blocks, merge, checkpoint, trigger)
 
 
 def read_findings(spark, table: str) -> DataFrame:
     return keyed.read_latest(spark, table, ["image_id", "chunk_start"]).drop("chunk_start")
 
 
-def landing_scan(landing: str, findings: str, checkpoint: str, known: DataFrame | None = None,
+def landing_scan(landing: str, findings: str, checkpoint: str, known: DataFrame | str | None = STANDARD,
                  trigger: dict | None = None, spark=None) -> StreamingQuery:
     """Scan each file that lands in ``landing`` exactly once; findings are appended per batch.
 

@@ -28,9 +28,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, group_keys: list[str],
     rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def read_latest(spark: SparkSession, path: str, group_keys: list[str]) -> DataFrame:
-    """Current rows: per group, the rows written by the latest batch that touched it."""
+def read_latest(spark: SparkSession, path: str, group_keys: list[str], before: int | None = None) -> DataFrame:
+    """Current rows: per group, the rows written by the latest batch that touched it (and came before batch ``before``)."""
     all_rows = spark.read.option("basePath", path).parquet(f"{path}/batch=*")
+    if before is not None:
+        all_rows = all_rows.where(F.col("batch") < before)
     latest = all_rows.groupBy(*group_keys).agg(F.max("batch").alias("_latest"))
     current = all_rows.join(latest, group_keys).where(F.col("batch") == F.col("_latest"))
     return current.where(~F.col(TOMBSTONE)).drop(TOMBSTONE, "_latest", "batch")

@@ -82,13 +82,18 @@ def test_dedupe_and_errors(spark):
     assert [(e.byte_offset, e.status) for e in errs] == [(512, "read_error: bad_sector")]
 
 
-def test_block_gaps(spark):
+def test_block_gaps(spark, workdir):
     from datetime import datetime
 
     t = datetime(2026, 1, 1)
     rows = [(1, 4096, b"x" * 4096, None), (1, 8192, b"x" * 100, None), (1, 12288, None, "timeout"), (1, 16384, b"y" * 10, None), (1, 16384, b"y" * 10, None)]
     blocks = spark.createDataFrame([(a, b, bytearray(c) if c else None, d, t, t) for a, b, c, d in rows],
                                    "image_id bigint, block_offset bigint, content binary, read_error string, captured_at timestamp, received_at timestamp")
+    ends = spark.createDataFrame([(2, 0, bytearray(b"z" * 4096), None, t, t), (2, 8192, bytearray(), None, t, t), (3, 4096, bytearray(), None, t, t)], blocks.schema)
+    assert sorted(tuple(r) for r in P.block_gaps(ends).collect()) == [(2, 4096, 8192, 4096, 0), (3, 0, 4096, 4096, 0)]
+    files = {r.image_id: r for r in P.export_image_files(ends, workdir).collect()}
+    assert [(files[i].file_length, files[i].bytes_written, files[i].holes) for i in (2, 3)] == [(8192, 4096, 1), (4096, 0, 1)]
+    assert open(f"{workdir}/2.img", "rb").read() == b"z" * 4096 + b"\0" * 4096
     gaps = sorted(tuple(r) for r in P.block_gaps(blocks).collect())
     assert gaps == [(1, 0, 4096, 4096, 0), (1, 8292, 16384, 8092, 1)]
 

@@ -180,3 +180,19 @@ def test_image_scan_matches_plain_recursion(spark, data_dir):
     blocks = spark.read.parquet(os.path.join(data_dir, "sf0.01", "image_blocks.parquet"))
     got = sorted(tuple(r) for r in scan_images(blocks).select("image_id", "recursion_prefix", "byte_offset", "artifact_class", "artifact", "depth").collect())
     assert got == sorted(want)
+
+
+def test_standard_list_and_lists_too_long_to_broadcast(spark, monkeypatch):
+    """All forms of a list drop a listed container with its contents."""
+    from strata.operators import suppress
+
+    blobs = [NUL16 + G, gzip_bytes(PAD + G), T]
+    listed = spark.createDataFrame([(f" {H.upper()}\t",), ("0" * 32,), ("bad",)], "digest string")
+    short = rows_of(spark, blobs, listed)
+    assert short[0] == set() and len(short[1]) == 1 and len(short[2]) == 1
+    items = spark.createDataFrame([(0, bytearray(blobs[0]))], "item_id bigint, content binary")
+    assert suppress.STANDARD_DIGESTS == ("8da7a0b0144fc58332b03e90aaf7ba25",) and scan_blobs(items).count() == 2
+    monkeypatch.setattr(suppress, "STANDARD_DIGESTS", (H,))
+    assert scan_blobs(items).count() == 0 and scan_blobs(items, known=None).count() == 2
+    monkeypatch.setattr(suppress, "BROADCAST_LIMIT", 1)
+    assert rows_of(spark, blobs, listed) == short

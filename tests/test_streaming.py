@@ -64,3 +64,32 @@ def test_old_landed_files_are_scanned_once(spark, workdir):
         jobs.landing_scan(landing, out, ckpt, spark=spark).awaitTermination()
     found = jobs.read_landed(spark, out).where("artifact_class = 'email'")
     assert sorted(r.path for r in found.collect()) == ["file0.txt", "file1.txt", "file2.txt"]
+
+
+def test_containers_that_arrive_over_batches_give_the_batch_scan(spark, workdir):
+    """A long member comes in pieces far behind its chunk, with a late, a repeated and a corrected block."""
+    import random
+
+    from model import gzip_bytes
+    from strata.plans.scans import FINDING_COLUMNS, scan_images
+
+    noise = random.Random(6).randbytes(30_000)
+    data = b"first@example.org " + b"." * 500 + gzip_bytes(noise + b" inner@example.org ") + b" last@example.org"
+    t = datetime(2026, 5, 1)
+    block = lambda at, minute, content=None: (1, at, bytearray(content or data[at : at + 512]), None, t, t + timedelta(minutes=minute), "h")
+    offsets = list(range(0, len(data), 512))
+    wrong = block(offsets[40], 1, b"?" * 512)
+    batches = [[block(o, 2) for o in offsets[:30]] + [wrong], [block(o, 3) for o in offsets[30:] if o not in (offsets[40], offsets[45])],
+               [block(offsets[45], 5), block(offsets[0], 2), block(offsets[40], 6)]]
+    table, seen = f"{workdir}/found", {}
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{workdir}/landing/slice={k:04d}")
+        stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{workdir}/landing/slice=*")
+        jobs.block_scan(stream, f"{workdir}/kept", table, f"{workdir}/ckpt", chunk_size=8192, tail=600).awaitTermination()
+        for row in jobs.read_findings(spark, table).collect():
+            seen.setdefault(tuple(row)[:-1], set()).add(row.emitted_at)
+    full = spark.createDataFrame([r for rows in batches for r in rows], SCHEMA)
+    want = sorted(tuple(r) for r in scan_images(full).select("image_id", *FINDING_COLUMNS).collect())
+    assert sorted(tuple(r)[:-1] for r in jobs.read_findings(spark, table).collect()) == want
+    assert any(r[3] == "email" and r[5] == 1 for r in want)
+    assert all(len(times) == 1 for times in seen.values())
