@@ -105,10 +105,13 @@ def build_trees(leaves: DataFrame, height: int = BLOCK_HEIGHT) -> tuple[list[Dat
     block_of = F.pandas_udf(_blocks, "binary")
     levels = sum((F.col("size") > ARITY**k).cast("int") for k in range(height))
     while True:
-        sizes = leaves.groupBy("tree").agg((F.max("place") + 1).alias("size"))
         rest = [c for c in leaves.columns if c not in ("tree", "place")]
-        placed = leaves.join(sizes, "tree").withColumn("block", F.shiftright("place", 3 * height))
-        blocks = placed.groupBy("tree", (F.col("size") <= full).alias("top"), levels.alias("height"), "block").agg(F.array_sort(F.collect_list(F.struct("place", *rest))).alias("members"))
+        placed = saved(leaves.withColumn("block", F.shiftright("place", 3 * height)), "placed")
+        # Only a row for each block meets its tree's size, so that no task gets a whole tree's leaves.
+        lasts = placed.groupBy("tree", "block").agg(F.max("place").alias("last"))
+        sizes = lasts.groupBy("tree").agg((F.max("last") + 1).alias("size"))
+        shapes = saved(lasts.join(sizes, "tree").select("tree", "block", (F.col("size") <= full).alias("top"), levels.alias("height")), "shapes")
+        blocks = placed.groupBy("tree", "block").agg(F.array_sort(F.collect_list(F.struct("place", *rest))).alias("members")).join(shapes, ["tree", "block"])
         blocks = saved(blocks.withColumn("nodes", block_of("members.digest", "height")), "tree-blocks")
         layers.append(blocks)
         tops = blocks.select("tree", "top", F.col("block").alias("place"), F.substring("nodes", 1, _BYTES).alias("digest"))
