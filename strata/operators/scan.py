@@ -95,6 +95,7 @@ def scan_buffers(
     terms=None,
     longest_term: int = 0,
     top_terms: bool = True,
+    keep_known: bool = False,
 ) -> DataFrame:
     """Findings of every buffer, at every depth.
 
@@ -107,18 +108,20 @@ def scan_buffers(
 
     ``known`` is a broadcast set of digests whose containers are dropped with
     their contents, or None. With ``keep_unresolved`` the result also has rows of
-    class ``unresolved`` for containers that need more bytes than the buffer has. A buffer
-    with a text in the optional column ``error`` gives that text as a row of class ``error``.
+    class ``unresolved`` for containers that need more bytes than the buffer has. Rows in the
+    optional array column ``notes`` (``byte_offset``, ``artifact``, ``artifact_class``) are
+    passed on next to the findings of their buffer, as read errors are.
+
+    With ``keep_known`` each container dropped for its digest leaves one row of class ``known``.
     """
     classes = tuple(c for c in ALL_CLASSES if c in classes)
     patterns = resolve(scanners)
     text = F.col("text")
-    error = ["error"] if "error" in buffers.columns else []
-    df = buffers.select(*key_names, "data_start", "text", "own_start", "own_end", "more_after", *error)
+    notes = ["notes"] if "notes" in buffers.columns else []
+    df = buffers.select(*key_names, "data_start", "text", "own_start", "own_end", "more_after", *notes)
     df = _with_top_hits(df, "hits", "email" in classes, patterns, terms if top_terms else None, F.coalesce("more_after", F.lit(False)))
-    if error:
-        failed = F.array(F.struct("own_start", "error", F.lit("error"))).cast(_HITS_DDL)
-        df = df.withColumn("hits", F.when(F.col("error").isNotNull(), failed).otherwise(F.col("hits")))
+    if notes:
+        df = df.withColumn("hits", F.concat(F.coalesce("hits", F.array().cast(_HITS_DDL)), F.col("notes").cast(_HITS_DDL)))
     prepared = df.select(
         *key_names,
         "data_start",
@@ -129,7 +132,7 @@ def scan_buffers(
         "hits",
     )
     walked = walk_buffers(prepared, key_names, classes, max_depth, budget, known, with_hits=True,
-                          emit_layers=("email" in classes) or bool(patterns) or terms is not None, overlap=longest_term + 1, whole_lines=bool(patterns))
+                          emit_layers=("email" in classes) or bool(patterns) or terms is not None, overlap=longest_term + 1, whole_lines=bool(patterns), emit_known=keep_known)
     walked = _with_top_hits(walked, "layer_hits", "email" in classes, patterns, terms)
 
     empty_lineage = F.array().cast(LINEAGE_TYPE)
@@ -141,6 +144,7 @@ def scan_buffers(
     container = F.array(
         _finding(prefix, F.col("byte_offset"), F.col("artifact_class"), F.coalesce("status", "md5"), F.size(lineage), lineage)
     )
+    known_row = F.array(_finding(prefix, F.col("byte_offset"), F.lit("known"), F.col("md5"), F.size(lineage), lineage))
     layer = F.transform(
         F.col("layer_hits"),
         lambda h: _finding(prefix, h["byte_offset"], h["artifact_class"], h["artifact"], F.size(lineage), lineage),
@@ -149,7 +153,7 @@ def scan_buffers(
         _finding(F.lit(""), F.col("byte_offset"), F.lit("unresolved"), F.col("artifact_class"), F.lit(0), empty_lineage)
     )
     kind = F.col("kind")
-    rows = F.when(kind == "top", top).when(kind == "container", container).when(kind == "layer", layer)
+    rows = F.when(kind == "top", top).when(kind == "container", container).when(kind == "known", known_row).when(kind == "layer", layer)
     if keep_unresolved:
         rows = rows.when(kind == "unresolved", unresolved)
     return walked.select(*key_names, F.inline(rows))

@@ -78,3 +78,14 @@ def apply_suppression(findings: DataFrame, digests: DataFrame, keys: list[str])
     row_key = keys + ["recursion_prefix", "byte_offset", "artifact_class"]
     gone = suppressed_rows(findings, digests, keys).select(*row_key)
     return findings.join(gone, row_key, "left_anti")
+
+
+def mark_known(findings: DataFrame, digests: DataFrame, keys: list[str]) -> DataFrame:
+    """:func:`apply_suppression`, with one row of class ``known`` for each outermost container dropped.
+
+    Such rows may already be among ``findings``; those whose digest is listed stay as they are.
+    """
+    by = F.col("suppressed_by")
+    outermost = (F.col("artifact") == by) & ~F.exists("lineage", lambda x: x["md5"] == by)
+    marks = suppressed_rows(findings, digests, keys).where(outermost).withColumn("artifact_class", F.lit("known"))
+    return apply_suppression(findings, digests, keys).unionByName(marks.select(*findings.columns))

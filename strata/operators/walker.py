@@ -146,6 +146,7 @@ def make_walker(
     layer_piece: int = LAYER_PIECE,
     emit_payloads: bool = False,
     pieces=_layer_pieces,
+    emit_known: bool = False,
 ):
     """Build the ``mapInArrow`` function. ``known`` is a broadcast set of digests or None."""
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -201,7 +202,7 @@ def make_walker(
                         out.add(r, kind="unresolved", lineage=[], byte_offset=base + pos, artifact_class=cls)
                         continue
                     for _ in _descend(out, r, res, base + pos, cls, [], known_set, max_depth, budget,
-                                      container_classes, emit_layers, emit_empty, layer_piece, emit_payloads, pieces):
+                                      container_classes, emit_layers, emit_empty, layer_piece, emit_payloads, pieces, emit_known):
                         yield out.flush(batch, key_names, arrow_schema, with_hits)
             flushed = out.flush(batch, key_names, arrow_schema, with_hits)
             if flushed is not None:
@@ -212,7 +213,7 @@ def make_walker(
 
 def _descend(out: _Out, r: int, first: codecs.Inflated, first_offset: int, first_cls: str, lineage0: list,
              known_set, max_depth: int, budget: int, classes, emit_layers: bool, emit_empty: bool, layer_piece: int,
-             emit_payloads: bool = False, pieces=_layer_pieces) -> Iterator[None]:
+             emit_payloads: bool = False, pieces=_layer_pieces, emit_known: bool = False) -> Iterator[None]:
     """Emit one container and everything below it, depth first, with an explicit stack.
 
     Yields whenever ``out`` is full, so that the caller can flush it.
@@ -234,6 +235,10 @@ def _descend(out: _Out, r: int, first: codecs.Inflated, first_offset: int, first
         md5 = res.md5 if res.status is None else None
         label = res.status or md5
         if known_set is not None and label in known_set:
+            if emit_known:
+                out.add(r, kind="known", lineage=lineage, byte_offset=offset, artifact_class=cls, md5=md5)
+                if out.full():
+                    yield
             continue
         payload = res.data.decode("latin-1") if emit_payloads and res.status is None else None
         out.add(r, kind="container", lineage=lineage, byte_offset=offset, artifact_class=cls,
@@ -267,17 +272,19 @@ def walk_buffers(
     emit_payloads: bool = False,
     overlap: int = 0,
     whole_lines: bool = False,
+    emit_known: bool = False,
 ) -> DataFrame:
     """Run the walker over buffer rows (see module docstring for the columns).
 
     With ``emit_payloads`` a successful container row carries its inflated bytes
     in ``text``. A piece of a layer carries at least ``overlap`` bytes past its end, and
-    with ``whole_lines`` all up to the next control byte.
+    with ``whole_lines`` all up to the next control byte. With ``emit_known`` a container
+    that is dropped for its digest gives a row of kind ``known``.
     """
     prepare(buffers.sparkSession)
     key_fields = [buffers.schema[k] for k in key_names]
     schema = walk_schema(key_fields, with_hits)
     fn = make_walker(key_names, schema, tuple(classes), max_depth, budget, known,
-                     emit_layers, emit_empty, with_hits, emit_payloads=emit_payloads, pieces=partial(_layer_pieces, overlap=max(TAIL, overlap), whole_lines=whole_lines))
+                     emit_layers, emit_empty, with_hits, emit_payloads=emit_payloads, pieces=partial(_layer_pieces, overlap=max(TAIL, overlap), whole_lines=whole_lines), emit_known=emit_known)
     cols = key_names + ["data_start", "text", "own_start", "own_end", "more_after"] + (["hits"] if with_hits else [])
     return buffers.select(*cols).mapInArrow(fn, schema)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.suppress import broadcast_known
-from ..session import path_exists, prepare
+from ..functions.digests import known_digest_list
+from ..operators.suppress import broadcast_known, mark_known, suppressed_rows
+from ..session import path_exists, prepare, saved
 from ..sources.images import DEFAULT_CHUNK, DEFAULT_TAIL, image_buffers
 from ..sources.tables import read_table
 from .ledger import finished_ranges
-from .scans import FINDING_COLUMNS, scan_image_buffers
+from .scans import FINDING_COLUMNS, scan_image_buffers, scan_images
 
 _IV = "array<struct<s:bigint,e:bigint>>"
 
@@ -91,3 +92,48 @@ def write_rescan(rescan: DataFrame, images: DataFrame, table: str) -> None:
 def standing_findings(spark: SparkSession, table: str) -> DataFrame:
     """The findings that ``table`` holds after any number of rescans."""
     return spark.read.parquet(table).where(F.col("artifact_class").isNotNull())
+
+
+def scan_for_upkeep(blocks: DataFrame, known: DataFrame) -> DataFrame:
+    """An image scan to keep as a standing table that :func:`apply_known_list_change` can update.
+
+    Next to the findings and their ``lineage`` it has a row of class ``known`` for each container
+    that the list left out, so a later list shows which images need another look.
+    """
+    return scan_images(blocks, known, keep_known=True).select("image_id", *FINDING_COLUMNS, "lineage")
+
+
+def apply_known_list_change(spark: SparkSession, blocks: DataFrame, table: str, known: DataFrame) -> DataFrame:
+    """Bring the standing findings in ``table`` up to date with a new list of known content.
+
+    ``table`` was written by :func:`write_rescan` from :func:`scan_for_upkeep`. Containers that
+    the new list adds are dropped by a join with the stored lineage. Only images that hold a
+    container no longer listed are scanned again, and only images that change are written.
+    Returns the findings that vanished (``removed``) and came back (``added``) in ``change``.
+    Applying the same list again changes nothing.
+    """
+    prepare(spark)
+    digests = known_digest_list(known)
+    standing = standing_findings(spark, table).withColumn("image_id", F.col("image_id").cast("bigint"))
+    marks = standing.where("artifact_class = 'known'").withColumnRenamed("artifact", "digest")
+    released = saved(marks.join(digests, "digest", "left_anti").select("image_id").distinct(), "released-images")
+    rest = standing.join(released, "image_id", "left_anti")
+    listed = suppressed_rows(rest.where("artifact_class != 'known'"), digests, ["image_id"]).select("image_id").distinct()
+    listed = saved(listed, "newly-listed-images")
+
+    now = mark_known(rest.join(listed, "image_id", "left_semi"), digests, ["image_id"]).select(standing.columns)
+    if not released.isEmpty():
+        again = scan_for_upkeep(blocks.join(released, "image_id", "left_semi"), known)
+        now = now.unionByName(again)
+    now = saved(now, "updated-findings")
+    touched = released.unionByName(listed)
+    before = standing.join(touched, "image_id", "left_semi")
+    columns = ["image_id", *FINDING_COLUMNS]
+    old, new = (t.where("artifact_class != 'known'").select(columns) for t in (before, now))
+    key = ["image_id", "recursion_prefix", "byte_offset", "artifact_class"]
+    removed = old.join(new, key, "left_anti").select(F.lit("removed").alias("change"), *columns)
+    added = new.join(old, key, "left_anti").select(F.lit("added").alias("change"), *columns)
+    changes = saved(removed.unionByName(added), "finding-changes")
+    if not touched.isEmpty():
+        write_rescan(now, touched, table)
+    return changes

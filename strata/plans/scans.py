@@ -16,7 +16,7 @@ from ..functions.emails import latin1
 from ..functions.patterns import resolve, without_inner
 from ..functions.terms import term_groups
 from ..operators.scan import ALL_CLASSES, scan_buffers
-from ..operators.suppress import STANDARD, apply_suppression, broadcast_known
+from ..operators.suppress import STANDARD, apply_suppression, broadcast_known, mark_known
 from ..operators.walker import DEFAULT_MAX_DEPTH
 from ..sources.images import DEFAULT_CHUNK, DEFAULT_TAIL, container_buffers, image_buffers
 
@@ -80,6 +80,7 @@ def scan_image_buffers(
     terms=None,
     longest_term: int = 0,
     on_long: Callable[[DataFrame], None] | None = None,
+    keep_known: bool = False,
 ) -> DataFrame:
     """Scan image chunk buffers; containers and values that outrun a buffer are re-read from ``blocks``.
 
@@ -89,7 +90,7 @@ def scan_image_buffers(
     it spans.
     """
     keys = ["image_id", "chunk_start"]
-    options = {"scanners": scanners, "terms": terms, "longest_term": longest_term}
+    options = {"scanners": scanners, "terms": terms, "longest_term": longest_term, "keep_known": keep_known}
     first = scan_buffers(bufs, keys, classes, max_depth, budget, bk, keep_unresolved=True, **options).checkpoint()
     found = first.where(F.col("artifact_class") != "unresolved")
     pending = first.where(F.col("artifact_class") == "unresolved").select(*keys, "byte_offset").distinct()
@@ -101,7 +102,7 @@ def scan_image_buffers(
     if scanners:
         found = without_inner(found, ["image_id"], resolve(scanners))
     if big is not None:
-        found = apply_suppression(found, big, keys)
+        found = (mark_known if keep_known else apply_suppression)(found, big, keys)
     return found
 
 
@@ -116,6 +117,7 @@ def scan_images(
     chunks: DataFrame | None = None,
     scanners: dict | None = None,
     on_long: Callable[[DataFrame], None] | None = None,
+    keep_known: bool = False,
 ) -> DataFrame:
     """Recursive scan of block-delivered images, with image-absolute top-level offsets.
 
@@ -123,10 +125,11 @@ def scan_images(
     (``image_id``, ``chunk_start``) only those chunks are scanned. The result
     keeps ``chunk_start``, the chunk that owns each finding. ``on_long`` is called with the
     containers (``image_id``, ``chunk_start``, ``byte_offset``) that outran their buffer.
+    With ``keep_known`` each container dropped for its digest leaves one row of class ``known``.
     """
     bk, big = broadcast_known(known)
     bufs = image_buffers(blocks, chunk_size, tail, chunks=chunks)
-    return scan_image_buffers(bufs, blocks, bk, big, classes, max_depth, budget, chunk_size, scanners, on_long=on_long)
+    return scan_image_buffers(bufs, blocks, bk, big, classes, max_depth, budget, chunk_size, scanners, on_long=on_long, keep_known=keep_known)
 
 
 def search_images(blocks: DataFrame, terms: DataFrame, known: DataFrame | str | None = STANDARD, column: str = "term", chunk_size: int = DEFAULT_CHUNK, tail: int = DEFAULT_TAIL) -> DataFrame:
