@@ -1,10 +1,11 @@
 """Exact top-k inner-product search with ball trees, branch and bound.
 
 Vectors are dealt into shards, and each shard is a ball tree. For a query q and a ball with
-centre c and radius r no vector scores above q·c + |q| r. Balls are visited from the
-greatest bound down, and one whose bound is below the query's k-th best score so far is
-skipped with all below it. The scores that each query reaches in one shard are shared as
-the starting bar for all the others. Equal scores are kept, so ties are settled exactly.
+centre c and radius r no vector scores above q·c + |q| r. Of two halves the one with the
+greater bounds is visited first, and a ball whose bound is below the query's k-th best score
+so far is skipped with all below it. The scores that each query reaches in one shard are
+shared as the starting bar for all the others. Equal scores are kept, so ties are settled
+exactly.
 Scores are whole numbers and exact at any size of the components.
 """
 
@@ -42,6 +43,7 @@ class BallTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors, self.nodes = ids, vectors, []
+        self.most = float(np.abs(vectors.astype("float64")).max())
         self._grow(np.arange(len(ids)))
 
     def _grow(self, rows: np.ndarray) -> int:
@@ -63,6 +65,10 @@ class BallTree:
         points = queries.astype("float64")
         norms = np.sqrt((points**2).sum(axis=1))
         bars = bars.copy()
+        # Whole numbers this small have exact sums in floats, whose products are fast.
+        reach = points.shape[1] * np.abs(points).max() * self.most
+        kind = "float32" if reach < 2**24 else "float64" if reach < 2**53 else None
+        asked, stored = (queries.astype(kind), self.vectors.astype(kind)) if kind else (queries, self.vectors)
         best = [(np.empty(0, "int64"), np.empty(0, "int64")) for _ in query_ids]
 
         def bound(node: int, who: np.ndarray) -> np.ndarray:
@@ -76,14 +82,14 @@ class BallTree:
                 return
             children, rows = self.nodes[node][2:]
             if children:
-                left, right = (bound(c, who) for c in children)
-                first = left >= right
-                for near, far, own in ((0, 1, first), (1, 0, ~first)):
-                    visit(children[near], who[own], (left, right)[near][own])
-                    visit(children[far], who[own], (left, right)[far][own])
+                # All queries stay together, for few large products; most of them see their nearer half first.
+                both = [(c, bound(c, who)) for c in children]
+                for child, limits in both if (both[0][1] >= both[1][1]).mean() >= 0.5 else both[::-1]:
+                    visit(child, who, limits)
                 return
-            scores = exact_products(queries[who], self.vectors[rows])
-            for i, row in zip(who, scores):
+            scores = asked[who] @ stored[rows].T if kind else exact_products(asked[who], stored[rows])
+            reached = (scores >= bars[who, None]).any(axis=1)
+            for i, row in zip(who[reached], scores[reached].astype("int64")):
                 hit = np.flatnonzero((row >= bars[i]) & (self.ids[rows] != query_ids[i]))
                 if len(hit):
                     found = np.concatenate([best[i][0], row[hit]])
@@ -114,6 +120,16 @@ def _filled(vector: Column, width: int) -> Column:
     return F.when(F.size(vector) < width, F.concat(vector, F.array_repeat(F.lit(0).cast("bigint"), width - F.size(vector)))).otherwise(vector)
 
 
+def meetings(sent: DataFrame, shards: DataFrame, parts: int) -> DataFrame:
+    """Blocks of queries (``shard``, ``q_ids``, ``q_vectors``, ``bars``) beside the vectors of their shard.
+
+    Blocks are sent to every shard, so together they outgrow both tables and are never
+    broadcast. Shards are dealt over ``parts`` tasks, however few bytes they have.
+    """
+    met = sent.repartition(parts, "shard").join(shards.repartition(parts, "shard").hint("merge"), "shard")
+    return met.select("shard", "ids", "vectors", "q_ids", "q_vectors", "bars")
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
     """The ``k`` vectors of greatest inner product for each query, ties to the smaller id.
 
@@ -130,7 +146,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFr
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
 
     def dealt(table: DataFrame, parts: int, name: str) -> DataFrame:
-        return table.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
+        return table.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
 
     packed = dealt(vectors, shards, "shard").groupBy("shard").agg(F.collect_list("vec_id").alias("ids"), F.collect_list("vector").alias("vectors"))
     packed = saved(packed, "shards")
@@ -154,8 +170,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFr
             F.collect_list("vec_id").alias("q_ids"), F.collect_list("vector").alias("q_vectors"), F.collect_list("bar").alias("bars")
         )
         sent = gathered.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where(where)
-        met = sent.join(packed, "shard").select("shard", "ids", "vectors", "q_ids", "q_vectors", "bars")
-        return saved(met.mapInArrow(search, "query_id long, vec_id long, score long"), "found")
+        return saved(meetings(sent, packed, 4 * shards).mapInArrow(search, "query_id long, vec_id long, score long"), "found")
 
     home = F.pmod(F.col("block"), F.lit(shards)) == F.col("shard")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -53,3 +53,11 @@ def test_products_are_exact_at_any_size(spark, monkeypatch):
             expected[q, rank] = i, score
     assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.top_products(table, asked, 5).collect()} == expected
     assert vector_search.top_products(table.limit(0), asked.limit(0), 5).count() == 0
+
+
+def test_queries_sent_to_shards_are_not_broadcast(spark):
+    sent = spark.sql("SELECT id AS shard, array(1L) AS q_ids, array(array(2L)) AS q_vectors, array(0L) AS bars FROM range(3)")
+    shards = spark.sql("SELECT id AS shard, array(7L) AS ids, array(array(3L)) AS vectors FROM range(3)")
+    met = vector_search.meetings(sent, shards, 4)
+    assert met.count() == 3
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
