@@ -45,7 +45,7 @@ HEAD = 64
 TAIL = 536
 DEFAULT_MAX_DEPTH = 8
 LAYER_PIECE = 1024 * 1024
-BATCH_BYTES = 32 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 BATCH_ROWS = 4096
 
 _LINEAGE_ARROW = pa.list_(
@@ -170,14 +170,14 @@ def make_walker(
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
             if not container_classes:
                 continue
-            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
+            texts = batch.column(batch.schema.get_field_index("text"))
             starts = batch.column(batch.schema.get_field_index("data_start")).to_pylist()
             own_s = batch.column(batch.schema.get_field_index("own_start")).to_pylist()
             own_e = batch.column(batch.schema.get_field_index("own_end")).to_pylist()
             more = batch.column(batch.schema.get_field_index("more_after")).to_pylist()
             out = _Out()
             for r in range(n_rows):
-                text = texts[r]
+                text = texts[r].as_py()  # one buffer at a time, since each may be long
                 if not text:
                     continue
                 base = starts[r]

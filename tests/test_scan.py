@@ -196,3 +196,23 @@ def test_standard_list_and_lists_too_long_to_broadcast(spark, monkeypatch):
     assert scan_blobs(items).count() == 0 and scan_blobs(items, known=None).count() == 2
     monkeypatch.setattr(suppress, "BROADCAST_LIMIT", 1)
     assert rows_of(spark, blobs, listed) == short
+
+
+def test_walker_holds_one_buffer_of_a_batch_at_a_time():
+    import tracemalloc
+
+    import pyarrow as pa
+    from pyspark.sql import types as T
+
+    from strata.operators import walker
+
+    n, size = 24, 1_000_000
+    columns = {"id": list(range(n)), "data_start": [0] * n, "text": ["x" * size] * n, "own_start": [0] * n, "own_end": [size] * n, "more_after": [False] * n}
+    batch = pa.RecordBatch.from_pydict(columns)
+    schema = walker.walk_schema([T.StructField("id", T.LongType())], False)
+    walk = walker.make_walker(["id"], schema, ("gzip", "zip"), 8, 1 << 20, None, True, False, False)
+    tracemalloc.start()
+    assert list(walk(iter([batch]))) == []
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * size
