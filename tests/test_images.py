@@ -98,6 +98,31 @@ def test_block_gaps(spark, workdir):
     assert gaps == [(1, 0, 4096, 4096, 0), (1, 8292, 16384, 8092, 1)]
 
 
+def test_each_image_is_written_whole_when_its_blocks_come_from_many_tasks(spark, workdir):
+    t = datetime.datetime(2026, 1, 1)
+    rows = [(i % 5, 512 * (i // 5), bytearray([i % 251]) * 512, None, t, t) for i in range(400)]
+    schema = "image_id long, block_offset long, content binary, read_error string, captured_at timestamp, received_at timestamp"
+    spark.createDataFrame(rows, schema).repartition(4).write.parquet(f"{workdir}/blocks")
+    # Tables are found to be small only while the query runs, and small partitions stay apart.
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": "1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    kept = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        files = P.export_image_files(spark.read.parquet(f"{workdir}/blocks"), f"{workdir}/out").collect()
+    finally:
+        for name, value in kept.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert sorted((r.image_id, r.bytes_written) for r in files) == [(i, 40960) for i in range(5)]
+    for i in range(5):
+        with open(f"{workdir}/out/{i}.img", "rb") as file:
+            assert file.read() == b"".join(bytes(r[2]) for r in rows if r[0] == i)
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
 def test_quarantine_reasons_are_valid(spark, data_dir, sf):
     blocks = spark.read.parquet(os.path.join(data_dir, sf, "image_blocks.parquet"))
