@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from .positions import GAP, materialize, with_prefix_sums
 
-# Built-in scanners beyond email, gzip and zip, selected by name.
+# Built-in scanners beyond email, gzip and zip, selected by name. Each but the last begins with
+# a look at the next characters, which rules out most places at once.
 BUILTIN = {
-    "url": r"(?i:https?)://[A-Za-z0-9._~%!$&'()*+,;=:@/?#\[\]-]+",
-    "ipv4": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9.])",
-    "ether": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{2}:){5}[0-9A-Fa-f]{2}(?![0-9A-Fa-f:])",
+    "url": r"(?=[Hh])(?i:https?)://[A-Za-z0-9._~%!$&'()*+,;=:@/?#\[\]-]+",
+    "ipv4": r"(?=[0-9])(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9.])",
+    "ether": r"(?=[0-9A-Fa-f]{2}:)(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{2}:){5}[0-9A-Fa-f]{2}(?![0-9A-Fa-f:])",
     "rfc822": r"(?m)^(?:From|To|Cc|Subject|Date|Message-ID): [^\x00-\x08\x0A-\x1F\x7F\u0100]+",
 }
 
@@ -55,13 +56,10 @@ def with_pattern_hits(
     gate = GATES.get(name) if BUILTIN.get(name) == regex else None
     if gate is not None:
         text = F.when(text.contains(gate), text)
-    df = materialize(
-        df,
-        **{
-            pieces: F.coalesce(F.split(text, regex, -1), F.array().cast("array<string>")),
-            matches: F.coalesce(F.regexp_extract_all(text, F.lit(regex), 0), F.array().cast("array<string>")),
-        },
-    )
+    df = materialize(df, **{pieces: F.coalesce(F.split(text, regex, -1), F.array().cast("array<string>"))})
+    # A text in one piece has no match, so it is not searched again.
+    found = F.when(F.size(pieces) > 1, F.regexp_extract_all(text, F.lit(regex), 0))
+    df = materialize(df, **{matches: F.coalesce(found, F.array().cast("array<string>"))})
     interleaved = F.transform(
         F.sequence(F.lit(0), F.size(pieces) + F.size(matches) - 1),
         lambda j: F.when(j % 2 == 0, F.length(F.element_at(F.col(pieces), (j / 2).cast("int") + 1)))

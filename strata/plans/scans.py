@@ -18,6 +18,7 @@ from ..functions.terms import term_groups
 from ..operators.scan import ALL_CLASSES, scan_buffers
 from ..operators.suppress import STANDARD, apply_suppression, broadcast_known, mark_known
 from ..operators.walker import DEFAULT_MAX_DEPTH
+from ..session import saved
 from ..sources.images import DEFAULT_CHUNK, DEFAULT_TAIL, container_buffers, image_buffers
 
 FINDING_COLUMNS = ["recursion_prefix", "byte_offset", "artifact_class", "artifact", "depth"]
@@ -55,8 +56,8 @@ def scan_blobs(
     bk, big = broadcast_known(known)
     found = scan_buffers(blob_buffers(items, id_col, content_col), [id_col], classes, max_depth, budget, bk, scanners=scanners)
     found = found.dropDuplicates([id_col, "recursion_prefix", "byte_offset", "artifact_class"])
-    if scanners:
-        found = without_inner(found, [id_col], resolve(scanners))
+    if scanners:  # saved, since the findings are read twice
+        found = without_inner(saved(found, "blob-findings"), [id_col], resolve(scanners))
     if big is not None:
         found = apply_suppression(found, big, [id_col])
     return found

@@ -32,6 +32,13 @@ def test_blob_scan_never_shuffles_content(spark):
     assert "Exchange" not in before_walk
 
 
+def test_blobs_are_not_opened_again_for_further_scanners(spark):
+    items = spark.createDataFrame([(1, bytearray(b"see http://b.org/x now"))], "item_id bigint, content binary")
+    found = scan_blobs(items, scanners=("url",))
+    assert plan_text(found).count("MapInArrow") == 0
+    assert [(r.byte_offset, r.artifact) for r in found.collect()] == [(4, "http://b.org/x")]
+
+
 def test_filters_reach_the_scan(spark, data_dir):
     import os
 
