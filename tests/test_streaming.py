@@ -93,3 +93,18 @@ def test_containers_that_arrive_over_batches_give_the_batch_scan(spark, workdir)
     assert sorted(tuple(r)[:-1] for r in jobs.read_findings(spark, table).collect()) == want
     assert any(r[3] == "email" and r[5] == 1 for r in want)
     assert all(len(times) == 1 for times in seen.values())
+
+
+def test_landed_files_are_looked_up_by_a_bounded_number_of_tasks(spark, workdir):
+    landing = f"{workdir}/many"
+    os.makedirs(landing)
+    for i in range(150):
+        with open(f"{landing}/{i}.bin", "wb") as file:
+            file.write(b"a@b.com")
+    query = jobs.landing_scan(landing, f"{workdir}/found", f"{workdir}/many-ckpt", None, spark=spark)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) <= 64
+    assert jobs.read_landed(spark, f"{workdir}/found").count() == 150
