@@ -13,6 +13,7 @@ so those of all parts of the corpus merge like sorted lists.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -31,6 +32,7 @@ LEAST_COUNT = 100
 TOP = 2000
 SHARD_BYTES = 24_000_000
 _RANGE_WORDS = 2_000_000
+_LEAST_RANGE_BITS = 6
 _ODD = 0x9E3779B97F4A7C15
 
 # Capitals become small letters, punctuation and line ends cut pieces, and tabs are blanks.
@@ -196,13 +198,60 @@ def _rows(shard: int, lang: str, layout: Layout, words: np.ndarray, heads: np.nd
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["shard", "lang", "range", "data", "heads"])
 
 
+def _deal_words(range_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's words with their codes and counts, as one row for each range of the words' hashes."""
+    for batch in batches:
+        for shard, lang, words, counts in zip(*(batch[c] for c in ("shard", "lang", "words", "counts"))):
+            ranges = np.fromiter(map(zlib.crc32, words.values.to_pylist()), "int64", len(words)) & ((1 << range_bits) - 1)
+            order = np.argsort(ranges, kind="stable")
+            found, cuts = np.unique(ranges[order], return_index=True)
+            cuts = pa.array(np.append(cuts, len(order)), pa.int32())
+            lists = [pa.ListArray.from_arrays(cuts, values) for values in (words.values.take(pa.array(order)), pa.array(order + 2), counts.values.take(pa.array(order)))]
+            same = [pa.repeat(value, len(found)) for value in (shard, lang)]
+            yield pa.RecordBatch.from_arrays([*same, pa.array(found), *lists], ["shard", "lang", "range", "words", "at", "counts"])
+
+
+def _number_words(range_bits: int, least: int, table: pa.Table) -> pa.Table:
+    """Numbers the frequent words of one range and tells each shard which of its codes they are."""
+    words, at, counts = (pa.concat_arrays([c.flatten() for c in table[name].chunks]) for name in ("words", "at", "counts"))
+    coded = words.dictionary_encode()
+    codes, at = coded.indices.to_numpy(), at.to_numpy()
+    totals = np.zeros(len(coded.dictionary), "int64")
+    np.add.at(totals, codes, counts.to_numpy())
+    kept = np.flatnonzero(totals >= least)
+    lang, place = table["lang"][0].as_py(), table["range"][0].as_py()
+    ids = np.zeros(len(totals), "int64")
+    ids[kept] = (np.arange(len(kept)) << range_bits | place) + 1
+    entries = zip(coded.dictionary.take(pa.array(kept)).to_pylist(), totals[kept].tolist(), ids[kept].tolist())
+    rows = [{"lang": lang, "found": [dict(zip(("word", "n", "id"), x)) for x in entries]}]
+    ends = np.cumsum([len(x) for x in table["words"]])
+    for shard, own, numbers in zip(table["shard"].to_pylist(), np.split(at, ends), np.split(ids[codes], ends)):
+        if numbers.any():
+            rows.append({"shard": shard, "lang": lang, "at": _packed(own[numbers > 0]), "ids": _packed(numbers[numbers > 0])})
+    return pa.Table.from_pylist(rows, _NUMBERED_ARROW)
+
+
+_DEALT = "shard long, lang string, range long, words array<binary>, at array<long>, counts array<long>"
+_NUMBERED = "shard long, lang string, at binary, ids binary, found array<struct<word:binary,n:long,id:long>>"
+_WORD = pa.struct([("word", pa.binary()), ("n", pa.int64()), ("id", pa.int64())])
+_NUMBERED_ARROW = pa.schema([("shard", pa.int64()), ("lang", pa.string()), ("at", pa.binary()), ("ids", pa.binary()), ("found", pa.list_(_WORD))])
+
+
+def _numberer(range_bits: int, least: int) -> Callable[[pa.Table], pa.Table]:
+    def number(table: pa.Table) -> pa.Table:
+        return _number_words(range_bits, least, table)
+
+    return number
+
+
 def _count_pairs(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts pairs of frequent words in shards of codes; other words become 0."""
     for batch in batches:
         for row in batch.to_pylist():
             codes = _unpacked(row["codes"]).astype("int64")
             numbers = np.zeros(codes.max(initial=0) + 1, "uint64")
-            numbers[row["at"]] = row["ids"]
+            at, ids = (np.concatenate([_unpacked(x) for x in row[c]]) for c in ("at", "ids"))
+            numbers[at] = ids
             words = numbers[codes]
             yield _rows(row["shard"], row["lang"], layout, words)
 
@@ -270,24 +319,21 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     shards = saved(texts.mapInArrow(_shards, "shard long, lang string, codes binary, words array<binary>, counts array<long>"), "shards")
     totals = shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    all_words = totals.agg(F.sum("n")).first()[0] or 0
-
-    listed = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select("shard", "lang", F.col("at") + 2, "w.words", "w.counts")
-    listed = listed.toDF("shard", "lang", "at", "word", "n")
-    words = listed.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    words = saved(words.withColumn("row", F.monotonically_increasing_id()), "words")
-    parts = words.agg(F.max(F.shiftright("row", 33))).first()[0]
-    if parts is None:
+    all_words, listed = totals.agg(F.sum("n")).first()[0] or 0, shards.agg(F.sum(F.size("words"))).first()[0] or 0
+
+    deal_bits = max(_LEAST_RANGE_BITS, (listed // _RANGE_WORDS).bit_length())
+    dealt = shards.select("shard", "lang", "words", "counts").mapInArrow(partial(_deal_words, deal_bits), _DEALT)
+    numbered = saved(dealt.groupBy("lang", "range").applyInArrow(_numberer(deal_bits, least), _NUMBERED), "words")
+    words = numbered.where("shard is null").select("lang", F.explode("found").alias("f")).select("lang", "f.*")
+    top = words.agg(F.max("id")).first()[0]
+    if top is None:
         empty = words.select("lang", F.col("word").cast("string").alias("phrase"), F.lit(1).alias("size"), "n")
         return empty, totals
-    number = F.col("row").bitwiseAND((1 << 33) - 1) * (parts + 1) + F.shiftright("row", 33) + 1
-    words = words.select("lang", "word", "n", number.alias("id"))
-    top = words.agg(F.max("id")).first()[0]
 
     range_bits = (all_words // _RANGE_WORDS).bit_length()
     word_bits = top.bit_length()
-    numbered = listed.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("shard").agg(F.collect_list(F.struct("at", "id")).alias("known"))
-    stream = shards.select("shard", "lang", "codes").join(numbered, "shard").select("shard", "lang", "codes", "known.at", F.col("known.id").alias("ids"))
+    known = numbered.where("shard is not null").groupBy("shard").agg(F.collect_list("at").alias("at"), F.collect_list("ids").alias("ids"))
+    stream = shards.select("shard", "lang", "codes").join(known, "shard")
     named = words.select("lang", "id", F.col("word").cast("string").alias("phrase"), "n")
     levels, before, single = [named.withColumn("size", F.lit(1))], None, named.select("lang", F.col("id").alias("word"), F.col("phrase").alias("last"))
     for size in range(2, longest + 1):

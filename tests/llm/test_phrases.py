@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -69,3 +70,15 @@ def test_tables_without_frequent_words(spark):
     docs = spark.createDataFrame([("en", "few words")], "lang string, text string")
     assert phrases.collocations(docs).collect() == []
     assert phrases.collocations(docs.limit(0)).collect() == []
+
+
+def test_words_are_numbered_without_a_row_for_each_word_of_each_part():
+    shards = [(7, [b"a", b"b", b"c"], [60, 5, 99]), (8, [b"c", b"a"], [1, 40])]
+    rows = [{"shard": s, "lang": "en", "codes": b"", "words": w, "counts": c} for s, w, c in shards]
+    dealt = list(phrases._deal_words(0, iter([pa.RecordBatch.from_pylist(rows, phrases._SHARD)])))
+    assert [len(batch) for batch in dealt] == [1, 1]
+    found, *parts = phrases._number_words(0, 100, pa.Table.from_batches(dealt)).to_pylist()
+    ids = {entry["word"]: entry["id"] for entry in found["found"]}
+    assert {entry["word"]: entry["n"] for entry in found["found"]} == {b"a": 100, b"c": 100}
+    got = {part["shard"]: dict(zip(*(phrases._unpacked(part[c]).tolist() for c in ("at", "ids")))) for part in parts}
+    assert got == {7: {2: ids[b"a"], 4: ids[b"c"]}, 8: {2: ids[b"c"], 3: ids[b"a"]}}
