@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ _APART = re.compile(r"(?<!\w)[^\W_](?:[ .\-_*][^\W_]){3,}(?!\w)")  # letters set
 _LOOKALIKE = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
 _KEPT_WORDS = 200_000
+_KEPT_WHOLE = 20_000
+_COUNTED_STEMS = 50_000
 _NONE: frozenset[str] = frozenset()
 _SEPARATORS = " .-_*"
 
@@ -133,6 +136,7 @@ class Stems(dict):
     def __init__(self, model: np.ndarray, known: frozenset[str] | None = None):
         super().__init__()
         self.model, self.known = model, known
+        self.room = _KEPT_WORDS if known is not None else _KEPT_WHOLE  # a word's stems take more than those known
 
     def _find(self, token: str) -> frozenset[str]:
         words = _WORD.findall(token)
@@ -146,7 +150,7 @@ class Stems(dict):
 
     def __missing__(self, token: str) -> frozenset[str]:
         found = self._find(token)
-        if len(self) < _KEPT_WORDS:
+        if len(self) < self.room:
             self[token] = found or _NONE
         return found
 
@@ -156,6 +160,26 @@ class Stems(dict):
         return _NONE.union(*set(map(self.__getitem__, text.split())), *apart)
 
 
+def _count_stems(model: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have each stem, and how many toxic ones; a stem may come again in a later batch."""
+    reader, all_docs, toxic = Stems(model), Counter(), Counter()
+
+    def counted() -> pa.RecordBatch:
+        columns = [pa.array(list(all_docs), pa.string()), pa.array(list(all_docs.values()), pa.int64()), pa.array([toxic[s] for s in all_docs], pa.int64())]
+        all_docs.clear(), toxic.clear()
+        return pa.RecordBatch.from_arrays(columns, ["stem", "n", "bad"])
+
+    for batch in batches:
+        for text, bad in zip(batch["text"], batch["toxic"].to_pylist()):
+            stems = reader.of_text(text.as_py()) | {""}
+            all_docs.update(stems)
+            if bad:
+                toxic.update(stems)
+            if len(all_docs) >= _COUNTED_STEMS:
+                yield counted()
+    yield counted()
+
+
 def toxic_stems(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> tuple[dict[str, float], float]:
     """Stems with the share of toxic documents among those that have them, and the chance without any.
 
@@ -168,20 +192,9 @@ def toxic_stems(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> tuple[
     n = known.count()
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int((1 << 30) * min(1.0, LABELLED_ROWS / max(n, 1)))))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, all_docs, toxic = Stems(model), Counter(), Counter()
-        for batch in batches:
-            for text, bad in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                stems = reader.of_text(text) | {""}
-                all_docs.update(stems)
-                if bad:
-                    toxic.update(stems)
-        columns = [pa.array(list(all_docs), pa.string()), pa.array(list(all_docs.values()), pa.int64()), pa.array([toxic[s] for s in all_docs], pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["stem", "n", "bad"])
-
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")  # LABELLED_ROWS short rows
     rows = rows.dropDuplicates()
-    counted = saved(rows.mapInArrow(count, "stem string, n long, bad long").groupBy("stem").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")), "stems")
+    counted = saved(rows.mapInArrow(partial(_count_stems, model), "stem string, n long, bad long").groupBy("stem").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")), "stems")
     total = counted.where("stem = ''").first()
     if total is None or not total["bad"]:
         return {}, 0.0

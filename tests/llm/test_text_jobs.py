@@ -5,6 +5,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -65,6 +66,22 @@ def test_languages_of_held_out_texts(spark):
     assert got[5].held_out == (crc32(b"5") % 4 == 2)
 
 
+def test_stems_are_counted_in_portions():
+    model = np.zeros((592, 592), "float32")
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [" ".join(a + b + c + d for c in letters for d in letters) for a in letters for b in letters[:6]]  # made up for the test
+    batch = pa.RecordBatch.from_pydict({"text": texts, "toxic": [i % 2 for i in range(len(texts))]})
+    portions = [p.to_pydict() for p in toxicity._count_stems(model, iter([batch]))]
+    assert len(portions) > 1 and max(len(p["stem"]) for p in portions) < 60_000
+    totals = {}
+    for p in portions:
+        for stem, n, bad in zip(p["stem"], p["n"], p["bad"]):
+            before = totals.get(stem, (0, 0))
+            totals[stem] = before[0] + n, before[1] + bad
+    assert totals.pop("") == (len(texts), len(texts) // 2)
+    assert len(totals) == 2 * len(texts) * 26**2 and set(totals.values()) == {(1, 0), (1, 1)}
+
+
 def test_toxicity_sees_through_disguise(spark, words):
     # Insults made up for the test, as labels would mark them.
     rows = [(i, " ".join(words(30) + (["you", "idiot"] if i % 4 == 0 else ["you", "friend"]) + words(5)), int(i % 4 == 0)) for i in range(200)]
